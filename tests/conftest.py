@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -54,8 +55,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture
@@ -87,6 +87,8 @@ def _norm(v):
         return _norm(v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     try:
