@@ -38,22 +38,23 @@ def _joined(events: DataFrame, rules: DataFrame, layout: CleanLayout, how: str,
 
 
 def lookup_category(events: DataFrame, rules: DataFrame, layout: CleanLayout = TEXT_LAYOUT,
-                    validate: bool = True) -> DataFrame:
+                    validate: bool = True, rule_rows: int | None = None) -> DataFrame:
     """Add each event's normalised category, keeping every input row and column.
 
     Unknown or null descriptions get a null category; an existing column of
     that name is replaced.
     """
-    rule_rows = check_rules(rules) if validate else None
+    rule_rows = check_rules(rules) if validate else rule_rows
     base = events.drop(layout.category_column) if layout.category_column in events.columns else events
     joined = _joined(base, rules, layout, "left", rule_rows)
     return joined.select(*[base[c] for c in base.columns], F.col(CATEGORY).alias(layout.category_column))
 
 
 def events_of_category(events: DataFrame, rules: DataFrame, category: str,
-                       layout: CleanLayout = TEXT_LAYOUT, validate: bool = True) -> DataFrame:
+                       layout: CleanLayout = TEXT_LAYOUT, validate: bool = True,
+                       rule_rows: int | None = None) -> DataFrame:
     """Raw events whose rule has the given normalised category, columns unchanged."""
-    rule_rows = check_rules(rules) if validate else None
+    rule_rows = check_rules(rules) if validate else rule_rows
     lookup = layout_table(rules, ()).where(F.col(CATEGORY) == category).select(DESCRIPTION)
     joined = join_small(events, lookup, events[layout.key_column] == lookup[DESCRIPTION], "left_semi",
                         small_rows=rule_rows)
@@ -61,18 +62,21 @@ def events_of_category(events: DataFrame, rules: DataFrame, category: str,
 
 
 def reshape(events: DataFrame, rules: DataFrame, layout: CleanLayout = TEXT_LAYOUT,
-            unmatched: str = "drop", keep: tuple[str, ...] = (), validate: bool = True) -> DataFrame:
+            unmatched: str = "drop", keep: tuple[str, ...] = (), validate: bool = True,
+            rule_rows: int | None = None) -> DataFrame:
     """Reshape landing events into the clean column layout, all values still text.
 
     ``unmatched="drop"`` keeps only events whose description has a rule;
     ``"keep"`` also returns the others with a null category and null
     attributes, so losses can be audited. ``keep`` names extra input columns
     (for example lineage) appended after the layout's columns. The rule table
-    is validated first unless ``validate`` is false.
+    is validated first unless ``validate`` is false; ``rule_rows`` is its row
+    count when the caller already validated it, so the broadcast needs no
+    extra count.
     """
     if unmatched not in ("drop", "keep"):
         raise ValueError("unmatched must be 'drop' or 'keep'")
-    rule_rows = check_rules(rules) if validate else None
+    rule_rows = check_rules(rules) if validate else rule_rows
     how = "inner" if unmatched == "drop" else "left"
     joined = _joined(events, rules, layout, how, rule_rows)
     return joined.select(

@@ -21,7 +21,7 @@ from lakeshape.sources.tables import TableFolder
 
 
 def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGACY_LAYOUT,
-                 keep: Sequence[str] = (), validate: bool = True) -> DataFrame:
+                 keep: Sequence[str] = (), validate: bool = True, rule_rows: int | None = None) -> DataFrame:
     """Reshape landing events by the rules, cast the layout's typed columns, fill nulls.
 
     With the legacy layout the eight day, quantity and money columns become
@@ -31,7 +31,8 @@ def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGA
     not filled. The whole job is one scan, one broadcast join and one
     projection.
     """
-    shaped = reshape(events, rules, layout, unmatched="drop", keep=tuple(keep), validate=validate)
+    shaped = reshape(events, rules, layout, unmatched="drop", keep=tuple(keep), validate=validate,
+                     rule_rows=rule_rows)
     typed = cast_columns(shaped, layout.types, others=None)
     clean_part = typed.select(*[F.col(f"`{c}`") for c in layout.columns])
     filled = fill_nulls(typed, schema=clean_part.schema)
@@ -42,8 +43,8 @@ def _clean_feed(spark: SparkSession, tables_dir: str, feed: str, layout: CleanLa
                 keep: Sequence[str] = ()) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    check_rules(rules)
-    return clean_events(folder.read(feed), rules, layout, keep=keep, validate=False)
+    rule_rows = check_rules(rules)
+    return clean_events(folder.read(feed), rules, layout, keep=keep, validate=False, rule_rows=rule_rows)
 
 
 def clean_composite(spark: SparkSession, tables_dir: str) -> DataFrame:

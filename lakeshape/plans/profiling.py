@@ -31,8 +31,8 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _reshaped(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    check_rules(rules)
-    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, keep=tuple(keep), validate=False)
+    n = check_rules(rules)
+    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, keep=tuple(keep), validate=False, rule_rows=n)
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +144,8 @@ def attribute_numeric_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category and used clean attribute: present values, numeric-form values and share."""
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    check_rules(rules)
-    shaped = reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False)
+    n = check_rules(rules)
+    shaped = reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
     aggs = []
     for i, a in enumerate(CLEAN_ATTRIBUTES):
         aggs += [F.count(a).alias(f"p{i}"), F.count_if(F.col(a).rlike(DECIMAL_NUMBER_PATTERN)).alias(f"n{i}")]

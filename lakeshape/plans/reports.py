@@ -17,8 +17,8 @@ from lakeshape.sources.tables import TableFolder
 def _reshaped(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    check_rules(rules)
-    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False)
+    n = check_rules(rules)
+    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,32 +21,31 @@ COUNT_COLUMNS = ["Days", "PAY_DAY_SUPPLY_CNT", "PAYABLE_QTY"]
 def _events_and_rules(spark: SparkSession, tables_dir: str, feed: str = "composite_events"):
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    check_rules(rules)
-    return folder.read(feed), rules
+    return folder.read(feed), rules, check_rules(rules)
 
 
 def reshape_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched events with slot values moved into named attribute columns, all text."""
-    events, rules = _events_and_rules(spark, tables_dir)
-    return RS.reshape(events, rules, TEXT_LAYOUT, unmatched="drop", validate=False)
+    events, rules, n = _events_and_rules(spark, tables_dir)
+    return RS.reshape(events, rules, TEXT_LAYOUT, unmatched="drop", validate=False, rule_rows=n)
 
 
 def reshape_events_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event reshaped; events without a rule keep null category and attributes."""
-    events, rules = _events_and_rules(spark, tables_dir)
-    return RS.reshape(events, rules, TEXT_LAYOUT, unmatched="keep", validate=False)
+    events, rules, n = _events_and_rules(spark, tables_dir)
+    return RS.reshape(events, rules, TEXT_LAYOUT, unmatched="keep", validate=False, rule_rows=n)
 
 
 def lookup_event_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing row with its normalised category added (null when no rule matches)."""
-    events, rules = _events_and_rules(spark, tables_dir)
-    return RS.lookup_category(events, rules, validate=False)
+    events, rules, n = _events_and_rules(spark, tables_dir)
+    return RS.lookup_category(events, rules, validate=False, rule_rows=n)
 
 
 def events_of_category(spark: SparkSession, tables_dir: str, category: str = "rx_paid") -> DataFrame:
     """Raw landing rows whose rule has the given normalised category."""
-    events, rules = _events_and_rules(spark, tables_dir)
-    return RS.events_of_category(events, rules, category, validate=False)
+    events, rules, n = _events_and_rules(spark, tables_dir)
+    return RS.events_of_category(events, rules, category, validate=False, rule_rows=n)
 
 
 def cast_counts(events: DataFrame, columns=COUNT_COLUMNS) -> DataFrame:
