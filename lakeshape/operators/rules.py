@@ -180,14 +180,15 @@ def missing_attributes(rules: DataFrame) -> DataFrame:
     )
 
 
-def layout_table(rules: DataFrame, attributes: Sequence[str] = CLEAN_ATTRIBUTES) -> DataFrame:
+def layout_table(rules: DataFrame, attributes: Sequence[str] = CLEAN_ATTRIBUTES,
+                 keys: Sequence[str] = ()) -> DataFrame:
     """Lookup table keyed by description: event_description, event_category, and per
     output attribute the number (1..10) of the slot that holds it, or null.
 
     This is a single projection over the normalised rules; joining it to the
     events moves every slot value into its named column in one pass.
     """
-    norm = normalise_rules(rules)
+    norm = normalise_rules(rules, keys)
 
     def slot_of(attribute: str) -> Column:
         expr = None
@@ -197,5 +198,5 @@ def layout_table(rules: DataFrame, attributes: Sequence[str] = CLEAN_ATTRIBUTES)
         return expr.cast("tinyint")
 
     return norm.where(F.col(DESCRIPTION).isNotNull()).select(
-        DESCRIPTION, CATEGORY, *[slot_of(a).alias(f"_slot_{a}") for a in attributes]
+        *keys, DESCRIPTION, CATEGORY, *[slot_of(a).alias(f"_slot_{a}") for a in attributes]
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshape.operators import rules as R
 from lakeshape.plans.reference_sql import norm_attr, norm_name, rules_cte
-from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS
+from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS, SLOT_COLUMNS
 from lakeshape.sources.tables import TableFolder
 
 
@@ -104,3 +105,102 @@ vocab AS (SELECT DISTINCT attribute FROM used)
 SELECT c.event_category, v.attribute FROM cats c, vocab v
 WHERE NOT EXISTS (SELECT 1 FROM used u WHERE u.event_category = c.event_category AND u.attribute = v.attribute)
 """
+
+
+def _rule_sets(rules: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, description): the sorted set of its normalised rule rows as JSON texts."""
+    norm = R.normalise_rules(rules, keys)
+    rule = F.to_json(F.struct(R.CATEGORY, *SLOT_COLUMNS))
+    return (norm.where(F.col(R.DESCRIPTION).isNotNull())
+            .groupBy(*keys, R.DESCRIPTION).agg(F.array_sort(F.collect_set(rule)).alias("_rows")))
+
+
+def rule_draft_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per draft and description: 'added', 'removed' or 'changed' against the current rules.
+
+    Removed rules are found per current description by the drafts that lack
+    it (the set of all draft ids is a scalar subquery), so no join pairs
+    every draft with every rule.
+    """
+    folder = TableFolder(spark, tables_dir)
+    drafts = _rule_sets(folder.read("rule_drafts"), ["draft_id"])
+    current = _rule_sets(folder.read("event_rules"), []).withColumnRenamed("_rows", "_current")
+    added = drafts.join(current, R.DESCRIPTION, "left_anti").select("draft_id", R.DESCRIPTION, F.lit("added").alias("change"))
+    changed = (drafts.join(current, R.DESCRIPTION, "inner").where(F.col("_rows") != F.col("_current"))
+               .select("draft_id", R.DESCRIPTION, F.lit("changed").alias("change")))
+    all_drafts = folder.read("rule_drafts").select(F.array_sort(F.collect_set("draft_id"))).scalar()
+    having = drafts.groupBy(R.DESCRIPTION).agg(F.collect_set("draft_id").alias("_having"))
+    removed = (current.join(having, R.DESCRIPTION, "left")
+               .select(F.explode(F.array_except(all_drafts, F.coalesce("_having", F.array().cast("array<bigint>"))))
+                       .alias("draft_id"), R.DESCRIPTION)
+               .select("draft_id", R.DESCRIPTION, F.lit("removed").alias("change")))
+    return added.unionByName(changed).unionByName(removed)
+
+
+def rule_draft_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid draft: landing rows it would reshape differently, newly match or stop matching.
+
+    Landing rows are first collapsed to distinct (description, slot values)
+    with their counts, since the reshape depends on nothing else. Each
+    collapsed row is joined (broadcast, size-checked) to the per-draft pairs
+    of current and proposed layouts of its description.
+    """
+    folder = TableFolder(spark, tables_dir)
+    drafts = folder.read("rule_drafts")
+    valid = R.rule_problems(drafts, ["draft_id"]).where("valid").select("draft_id")
+    valid_ids = valid.select(F.array_sort(F.collect_set("draft_id"))).scalar()
+
+    proposed = (drafts.join(valid, "draft_id", "left_semi")
+                .transform(lambda d: R.layout_table(d, CLEAN_ATTRIBUTES, keys=["draft_id"])))
+    current = (R.layout_table(folder.read("event_rules"), CLEAN_ATTRIBUTES)
+               .select(F.explode(valid_ids).alias("draft_id"), "*"))
+    cur = current.select("draft_id", R.DESCRIPTION, *[F.col(c).alias(f"c{c}") for c in current.columns
+                                                      if c not in ("draft_id", R.DESCRIPTION)], F.lit(True).alias("_in_c"))
+    new = proposed.select("draft_id", R.DESCRIPTION, *[F.col(c).alias(f"d{c}") for c in proposed.columns
+                                                       if c not in ("draft_id", R.DESCRIPTION)], F.lit(True).alias("_in_d"))
+    pairs = cur.join(new, ["draft_id", R.DESCRIPTION], "full")
+
+    events = folder.read("composite_events")
+    shapes = events.groupBy("event_descr", *SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    from lakeshape.operators.joins import join_small
+    from lakeshape.operators.reshape import _slot_value
+    joined = join_small(shapes, pairs, shapes["event_descr"] == pairs[R.DESCRIPTION], "inner")
+
+    both = F.col("_in_c").isNotNull() & F.col("_in_d").isNotNull()
+    differs = ~F.col(f"c{R.CATEGORY}").eqNullSafe(F.col(f"d{R.CATEGORY}"))
+    for a in CLEAN_ATTRIBUTES:
+        before = _slot_value(F.col(f"c_slot_{a}"), tuple(SLOT_COLUMNS))
+        after = _slot_value(F.col(f"d_slot_{a}"), tuple(SLOT_COLUMNS))
+        differs = differs | ~before.eqNullSafe(after)
+    counted = joined.groupBy("draft_id").agg(
+        F.sum(F.when(both & differs, F.col("_n")).otherwise(0)).alias("changed"),
+        F.sum(F.when(F.col("_in_c").isNull() & F.col("_in_d").isNotNull(), F.col("_n")).otherwise(0)).alias("added"),
+        F.sum(F.when(F.col("_in_c").isNotNull() & F.col("_in_d").isNull(), F.col("_n")).otherwise(0)).alias("dropped"),
+    )
+    return valid.join(counted, "draft_id", "left").select(
+        "draft_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("changed", "added", "dropped")]
+    )
+
+
+_DRAFT_SETS = f"""
+WITH d AS (SELECT draft_id, event_description,
+                  list_sort(list_distinct(list({norm_name('event_category')} || '|' ||
+                    concat_ws('|', {', '.join(f"coalesce({norm_attr(f'attribute{n}')}, '<unused>')" for n in range(1, 11))}))))
+                    AS rows_
+           FROM rule_drafts WHERE event_description IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT event_description,
+             list_sort(list_distinct(list({norm_name('event_category')} || '|' ||
+               concat_ws('|', {', '.join(f"coalesce({norm_attr(f'attribute{n}')}, '<unused>')" for n in range(1, 11))}))))
+               AS rows_
+      FROM event_rules WHERE event_description IS NOT NULL GROUP BY 1),
+ids AS (SELECT DISTINCT draft_id FROM rule_drafts)
+"""
+RULE_DRAFT_DIFF_SQL = _DRAFT_SETS + """
+SELECT d.draft_id, d.event_description, 'added' AS change FROM d
+WHERE d.event_description NOT IN (SELECT event_description FROM c)
+UNION ALL
+SELECT d.draft_id, d.event_description, 'changed' FROM d JOIN c USING (event_description) WHERE d.rows_ <> c.rows_
+UNION ALL
+SELECT i.draft_id, c.event_description, 'removed' FROM ids i, c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.draft_id = i.draft_id AND d.event_description = c.event_description)
+"""
