@@ -134,6 +134,8 @@ def read_delimited_files(spark: SparkSession, path: str | list[str], columns: Se
     }
     df = spark.read.options(**opts).schema(schema).csv(path)
     cols = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns]
+    # Partition columns discovered from folder names (name=value) are kept.
+    cols += [F.col(f"`{c}`") for c in df.columns if c not in columns]
     if file_col:
         cols.append(F.col("_metadata.file_name").alias(file_col))
     return df.select(*cols)
