@@ -22,10 +22,10 @@ LEGACY_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d*)\s*$"
 # '.' is not a number.
 DECIMAL_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
-_SIGN = r"^\s*([+-]?)"
-_INTEGER_DIGITS = r"^\s*[+-]?(\d*)"
-_BODY = r"^\s*(\S*)"
+# One anchored pattern captures sign and integer digits of the whole text.
+_NUMBER_PARTS = r"^\s*([+-]?)(\d*)(?:\.\d*)?\s*$"
 _FRACTION_DIGITS = r"\.(\d*)\s*$"
+_BODY = r"^\s*(\S*)"
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
@@ -40,13 +40,16 @@ def is_legacy_number(c: str | Column) -> Column:
 
 
 def integer_text(c: str | Column) -> Column:
-    """Signed integer part of accepted number text, with a leading zero so '' reads as 0."""
-    v = _col(c)
-    return F.concat(F.regexp_extract(v, _SIGN, 1), F.lit("0"), F.regexp_extract(v, _INTEGER_DIGITS, 1))
+    """Sign, a '0' and the integer digits of accepted number text ('-12.99' -> '-012', '.5' -> '0')."""
+    return F.regexp_replace(_col(c), _NUMBER_PARTS, "$10$2")
 
 
 def legacy_integer(c: str | Column, data_type: T.DataType = T.ShortType()) -> Column:
-    """Truncating cast of number text to an integral type; null when out of range or not a number."""
+    """Truncating cast of number text to an integral type; null when out of range or not a number.
+
+    A cheap match test guards a single replacement that keeps sign and integer
+    digits; only accepted text reaches the cast.
+    """
     v = _col(c)
     return F.when(is_legacy_number(v), integer_text(v).try_cast(data_type))
 

@@ -68,17 +68,20 @@ def top_values(df: DataFrame, k: int = 5, columns: Sequence[str] | None = None,
     )
 
 
-def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01,
+def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14,
                            exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column: column_name, approx_distinct.
 
-    One pass of HyperLogLog++ sketches (merged partially per task) estimates
-    every column. Columns whose estimate is below ``exact_below`` are then
-    counted exactly, which is cheap because their values are few; so small
-    counts are exact and large ones within ``rsd``.
+    One pass of HLL sketches (``hll_sketch_agg``, merged partially per task)
+    estimates every column; with ``lg_k`` 14 the relative standard error is
+    below 1%. Columns whose estimate is below ``exact_below`` are then counted
+    exactly, which is cheap because their values are few, so small counts are
+    exact.
     """
     columns = list(columns or df.columns)
-    estimates = df.agg(*[F.approx_count_distinct(_q(c), rsd).alias(f"_e{i}") for i, c in enumerate(columns)]).first()
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(_q(c)).cast("string"), lg_k)).alias(f"_e{i}")
+                for i, c in enumerate(columns)]
+    estimates = df.agg(*sketches).first()
     small = [c for i, c in enumerate(columns) if estimates[f"_e{i}"] < exact_below]
     large = [(c, float(estimates[f"_e{i}"])) for i, c in enumerate(columns) if c not in small]
     spark = df.sparkSession
@@ -92,3 +95,9 @@ def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def approx_distinct_by(df: DataFrame, key: str, column: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``column`` values per ``key`` from mergeable HLL sketches."""
+    return df.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(_q(column)).cast("string"), lg_k)).cast("double").alias("_approx"))

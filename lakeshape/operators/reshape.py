@@ -20,12 +20,13 @@ from lakeshape.operators.rules import CATEGORY, DESCRIPTION, check_rules, layout
 from lakeshape.schema import LEGACY_LAYOUT, TEXT_LAYOUT, CleanLayout
 
 
-def _slot_value(slot_number: Column, slots: tuple[str, ...]) -> Column:
-    expr = None
-    for n, s in enumerate(slots, start=1):
-        expr = (F.when(slot_number == n, F.col(s)) if expr is None
-                else expr.when(slot_number == n, F.col(s)))
-    return expr
+def _slot_value(slot_number: Column, slots: Column) -> Column:
+    """Value of the slot with the given number (1-based) from an array of slot values.
+
+    One array per row and an index per attribute keep the generated code
+    small; a 10-way CASE per attribute produces methods too large for the JIT.
+    """
+    return F.when(slot_number.isNotNull(), F.element_at(slots, slot_number.cast("int")))
 
 
 def _joined(events: DataFrame, rules: DataFrame, layout: CleanLayout, how: str,
@@ -79,11 +80,14 @@ def reshape(events: DataFrame, rules: DataFrame, layout: CleanLayout = TEXT_LAYO
     rule_rows = check_rules(rules) if validate else rule_rows
     how = "inner" if unmatched == "drop" else "left"
     joined = _joined(events, rules, layout, how, rule_rows)
-    return joined.select(
+    # The slot array is built once per row in its own projection; every
+    # attribute then indexes into it.
+    with_slots = joined.withColumn("_slots", F.array(*[events[s] for s in layout.slots]))
+    return with_slots.select(
         events[layout.id_column],
         events[layout.key_column],
         F.col(CATEGORY).alias(layout.category_column),
-        *[_slot_value(F.col(f"_slot_{a}"), layout.slots).alias(a) for a in layout.attributes],
+        *[_slot_value(F.col(f"_slot_{a}"), F.col("_slots")).alias(a) for a in layout.attributes],
         *[events[c] for c in layout.fixed],
         *[events[c] for c in keep],
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.operators.clean import cast_columns, fill_nulls
+from lakeshape.functions.numbers import cast_text
 from lakeshape.operators.reshape import reshape
 from lakeshape.operators.rules import check_rules
 from lakeshape.plans.reference_sql import clean_sql
@@ -20,6 +20,24 @@ from lakeshape.schema import DECIMAL_LAYOUT, LEGACY_LAYOUT, CleanLayout
 from lakeshape.sources.tables import TableFolder
 
 
+def clean_columns(layout: CleanLayout = LEGACY_LAYOUT) -> list:
+    """Cast-and-fill expressions that turn reshaped text columns into the layout's clean columns.
+
+    Typed columns use ``cast_text`` (legacy truncation for integers, exact
+    rounding for decimals); nulls become 0 for integers, 0.00 for decimals and
+    '' for text.
+    """
+    cols = []
+    for c in layout.columns:
+        target = layout.types.get(c)
+        value = F.col(f"`{c}`")
+        if target is None:
+            cols.append(F.coalesce(value, F.lit("")).alias(c))
+        else:
+            cols.append(F.coalesce(cast_text(value, target), F.lit(0).cast(target)).alias(c))
+    return cols
+
+
 def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGACY_LAYOUT,
                  keep: Sequence[str] = (), validate: bool = True, rule_rows: int | None = None) -> DataFrame:
     """Reshape landing events by the rules, cast the layout's typed columns, fill nulls.
@@ -33,10 +51,7 @@ def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGA
     """
     shaped = reshape(events, rules, layout, unmatched="drop", keep=tuple(keep), validate=validate,
                      rule_rows=rule_rows)
-    typed = cast_columns(shaped, layout.types, others=None)
-    clean_part = typed.select(*[F.col(f"`{c}`") for c in layout.columns])
-    filled = fill_nulls(typed, schema=clean_part.schema)
-    return filled
+    return shaped.select(*clean_columns(layout), *[F.col(f"`{c}`") for c in keep])
 
 
 def _clean_feed(spark: SparkSession, tables_dir: str, feed: str, layout: CleanLayout,

@@ -162,9 +162,9 @@ def attribute_numeric_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_members_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct members per category from mergeable HyperLogLog++ sketches."""
+    """Estimated distinct members per category from mergeable HLL sketches (under 1% error)."""
     shaped = _reshaped(spark, tables_dir)
-    return shaped.groupBy(CATEGORY).agg(F.approx_count_distinct("id", 0.01).cast("double").alias("approx_members"))
+    return P.approx_distinct_by(shaped, CATEGORY, "id").withColumnRenamed("_approx", "approx_members")
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

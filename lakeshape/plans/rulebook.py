@@ -168,9 +168,10 @@ def rule_draft_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     both = F.col("_in_c").isNotNull() & F.col("_in_d").isNotNull()
     differs = ~F.col(f"c{R.CATEGORY}").eqNullSafe(F.col(f"d{R.CATEGORY}"))
+    slots = F.array(*SLOT_COLUMNS)
     for a in CLEAN_ATTRIBUTES:
-        before = _slot_value(F.col(f"c_slot_{a}"), tuple(SLOT_COLUMNS))
-        after = _slot_value(F.col(f"d_slot_{a}"), tuple(SLOT_COLUMNS))
+        before = _slot_value(F.col(f"c_slot_{a}"), slots)
+        after = _slot_value(F.col(f"d_slot_{a}"), slots)
         differs = differs | ~before.eqNullSafe(after)
     counted = joined.groupBy("draft_id").agg(
         F.sum(F.when(both & differs, F.col("_n")).otherwise(0)).alias("changed"),
