@@ -1,0 +1,21 @@
+"""Parallelism of narrow inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A file with few row groups scans as few tasks, and every narrow step after
+    the scan (the reshape, the casts, text parsing) inherits that. Such inputs
+    are redistributed round-robin over ``min_partitions`` (default: the
+    session's default parallelism). Inputs that already have enough splits,
+    as any large table does, are returned unchanged, so no shuffle is added
+    where the scan is already parallel.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

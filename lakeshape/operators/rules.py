@@ -94,23 +94,18 @@ def rule_problems(
         F.exists(attrs, lambda a: F.lower(a).isin(reserved)).alias("_reserved"),
     )
 
-    per_table = rows.groupBy(*keys).agg(
+    # One grouped aggregate answers every check: a description repeats when
+    # there are more non-null descriptions than distinct ones, and some
+    # category has two layouts when there are more distinct (category, layout)
+    # pairs than distinct categories.
+    joined = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rules"),
+        (F.count(DESCRIPTION) > F.count_distinct(DESCRIPTION)).alias("_c1"),
         F.max("_blank").alias("_c2"),
+        (F.count_distinct(CATEGORY, "_layout") > F.count_distinct(CATEGORY)).alias("_c3"),
         F.max("_twice_in_row").alias("_c4"),
         F.max("_reserved").alias("_c5"),
     )
-    repeated = (
-        rows.where(F.col(DESCRIPTION).isNotNull())
-        .groupBy(*keys, DESCRIPTION).count()
-        .groupBy(*keys).agg(F.max(F.col("count") > 1).alias("_c1"))
-    )
-    conflicting = (
-        rows.where(F.col(CATEGORY).isNotNull())
-        .groupBy(*keys, CATEGORY).agg(F.count_distinct("_layout").alias("_layouts"))
-        .groupBy(*keys).agg(F.max(F.col("_layouts") > 1).alias("_c3"))
-    )
-    joined = per_table.join(repeated, on=keys, how="left").join(conflicting, on=keys, how="left")
     flags = [F.when(F.coalesce(F.col(f"_c{n}"), F.lit(False)), F.lit(n)) for n in sorted(CHECKS)]
     problems = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return joined.select(
@@ -188,14 +183,11 @@ def layout_table(rules: DataFrame, attributes: Sequence[str] = CLEAN_ATTRIBUTES,
     This is a single projection over the normalised rules; joining it to the
     events moves every slot value into its named column in one pass.
     """
-    norm = normalise_rules(rules, keys)
+    norm = normalise_rules(rules, keys).withColumn("_layout", _slot_array())
 
     def slot_of(attribute: str) -> Column:
-        expr = None
-        for n, s in enumerate(SLOT_COLUMNS, start=1):
-            expr = (F.when(F.col(s) == attribute, F.lit(n)) if expr is None
-                    else expr.when(F.col(s) == attribute, F.lit(n)))
-        return expr.cast("tinyint")
+        position = F.array_position(F.col("_layout"), attribute)
+        return F.when(position > 0, position).cast("tinyint")
 
     return norm.where(F.col(DESCRIPTION).isNotNull()).select(
         *keys, DESCRIPTION, CATEGORY, *[slot_of(a).alias(f"_slot_{a}") for a in attributes]

@@ -46,7 +46,7 @@ def clean_composite_by_category(spark: SparkSession, tables_dir: str, target: st
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    clean = clean_events(folder.read("composite_events"), rules, LEGACY_LAYOUT, validate=False, rule_rows=n)
+    clean = clean_events(folder.read("composite_events", spread_input=True), rules, LEGACY_LAYOUT, validate=False, rule_rows=n)
     target = target or work_folder(spark, "clean_composite_by_category")
     write_table(clean, target, "parquet", mode=mode, partition_by=[CATEGORY])
     return spark.read.parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
@@ -167,7 +167,7 @@ def apply_rule_draft(spark: SparkSession, tables_dir: str, draft_id: int = 1009,
     folder = TableFolder(spark, tables_dir)
     proposed = _draft_rules(spark, tables_dir, draft_id)
     n = check_rules(proposed)
-    clean = clean_events(folder.read("composite_events"), proposed, LEGACY_LAYOUT, validate=False, rule_rows=n)
+    clean = clean_events(folder.read("composite_events", spread_input=True), proposed, LEGACY_LAYOUT, validate=False, rule_rows=n)
     if target is None:
         return clean
     changed = [r[CATEGORY] for r in changed_categories(folder.read("event_rules"), proposed).collect()

@@ -32,7 +32,7 @@ def _reshaped(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     n = check_rules(rules)
-    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, keep=tuple(keep), validate=False, rule_rows=n)
+    return reshape(folder.read("composite_events", spread_input=True), rules, TEXT_LAYOUT, keep=tuple(keep), validate=False, rule_rows=n)
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def attribute_numeric_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     n = check_rules(rules)
-    shaped = reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
+    shaped = reshape(folder.read("composite_events", spread_input=True), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
     aggs = []
     for i, a in enumerate(CLEAN_ATTRIBUTES):
         aggs += [F.count(a).alias(f"p{i}"), F.count_if(F.col(a).rlike(DECIMAL_NUMBER_PATTERN)).alias(f"n{i}")]

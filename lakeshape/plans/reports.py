@@ -18,7 +18,7 @@ def _reshaped(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     n = check_rules(rules)
-    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
+    return reshape(folder.read("composite_events", spread_input=True), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

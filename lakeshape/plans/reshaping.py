@@ -21,7 +21,7 @@ COUNT_COLUMNS = ["Days", "PAY_DAY_SUPPLY_CNT", "PAYABLE_QTY"]
 def _events_and_rules(spark: SparkSession, tables_dir: str, feed: str = "composite_events"):
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    return folder.read(feed), rules, check_rules(rules)
+    return folder.read(feed, spread_input=True), rules, check_rules(rules)
 
 
 def reshape_events(spark: SparkSession, tables_dir: str) -> DataFrame:
