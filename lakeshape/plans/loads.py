@@ -74,59 +74,71 @@ def merge_reloaded_files(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.parquet(target).select(*[F.col(f"`{c}`") for c in current.columns])
 
 
-def _pending_latest(events: DataFrame, log: DataFrame, dataset: str) -> DataFrame:
-    """Latest-landing rows of files without an ok load at or after that landing."""
-    latest = L.latest_landings(events)
+def _pending_files(latest: DataFrame, log: DataFrame, dataset: str) -> DataFrame:
+    """Files (source_file, landed_at of the latest landing) without an ok load at or after it."""
     done = (
         latest.join(log.where((F.col("dataset_name") == dataset) & (F.col("status") == "ok"))
                     .select("source_file", "loaded_at"), "source_file")
         .where(F.col("loaded_at") >= F.col("landed_at"))
         .select("source_file").distinct()
     )
-    todo = latest.join(done, "source_file", "left_anti")
-    return join_small(
-        events, todo.withColumnRenamed("source_file", "_f").withColumnRenamed("landed_at", "_l"),
-        (events["source_file"] == F.col("_f")) & (events["landed_at"] == F.col("_l")), "left_semi",
-    )
+    return latest.join(done, "source_file", "left_anti")
+
+
+def _rows_of(events: DataFrame, files: DataFrame) -> DataFrame:
+    keys = files.withColumnRenamed("source_file", "_f").withColumnRenamed("landed_at", "_l")
+    return join_small(events, keys, (events["source_file"] == F.col("_f")) & (events["landed_at"] == F.col("_l")),
+                      "left_semi")
+
+
+def _read_log(spark: SparkSession, base: DataFrame, log_target: str | None) -> DataFrame:
+    if log_target is None:
+        return base
+    try:
+        appended = spark.read.parquet(log_target).select(*base.columns)
+    except AnalysisException as exc:
+        # Before the first run the appended log does not exist yet.
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return base
+    return base.unionByName(appended)
 
 
 def clean_new_files(spark: SparkSession, tables_dir: str, clean_target: str | None = None,
                     log_target: str | None = None) -> DataFrame:
     """Incremental load: clean only files whose latest landing has no successful load yet.
 
-    The load log is the given table plus the rows earlier runs appended to
-    ``log_target``. With targets, the run appends its clean rows (tagged with
-    its batch) to ``clean_target``, appends one 'ok' log row per processed
-    file and returns exactly the rows it wrote; a second run right after
-    finds nothing to do.
+    The load log is the given table plus the rows earlier runs wrote to
+    ``log_target``. With targets, the run writes its clean rows to
+    ``clean_target`` and one 'ok' log row per processed file, both under a
+    batch key derived from the set of pending (file, landing) pairs, and
+    returns exactly the rows it wrote. Both writes replace only that batch's
+    partition, so a run repeated after a failure at any point rewrites the
+    same batch instead of adding rows twice; a run right after a successful
+    one finds nothing to do.
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
     events = folder.read("composite_events")
-    log = folder.read("load_log")
-    if log_target is not None:
-        try:
-            log = log.unionByName(spark.read.parquet(log_target))
-        except AnalysisException as exc:
-            # Before the first run the appended log does not exist yet.
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-    pending = _pending_latest(events, log, COMPOSITE_DATASET)
-    clean = clean_events(pending, rules, LEGACY_LAYOUT, keep=("source_file",), validate=False, rule_rows=n)
+    log = _read_log(spark, folder.read("load_log"), log_target)
+    pending = _pending_files(L.latest_landings(events), log, COMPOSITE_DATASET)
+    clean = clean_events(_rows_of(events, pending), rules, LEGACY_LAYOUT, keep=("source_file",),
+                         validate=False, rule_rows=n)
     if clean_target is None or log_target is None:
         return clean
-    batch = int(spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0])
-    write_table(clean.withColumn("load_batch", F.lit(batch)), clean_target, "parquet", mode="append",
-                partition_by=["load_batch"])
-    written = spark.read.parquet(clean_target).where(F.col("load_batch") == batch).drop("load_batch")
+    key = pending.agg(F.xxhash64(F.array_sort(F.collect_list(
+        F.concat_ws("|", "source_file", F.col("landed_at").cast("string")))))).first()[0]
+    if key is None or pending.isEmpty():
+        return clean.limit(0)
+    write_dynamic(clean.withColumn("load_batch", F.lit(key)), clean_target, ["load_batch"])
+    written = spark.read.parquet(clean_target).where(F.col("load_batch") == key).drop("load_batch")
     base_id = log.select(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
-    files = written.select("source_file").distinct()
-    entries = files.select(
+    entries = pending.select(
         (F.lit(base_id) + F.row_number().over(Window.orderBy("source_file"))).cast("bigint").alias("batch_id"),
         "source_file", F.lit(COMPOSITE_DATASET).alias("dataset_name"),
-        F.localtimestamp().alias("loaded_at"), F.lit("ok").alias("status"),
+        F.localtimestamp().alias("loaded_at"), F.lit("ok").alias("status"), F.lit(key).alias("load_batch"),
     )
-    write_table(entries, log_target, "parquet", mode="append")
+    write_dynamic(entries, log_target, ["load_batch"])
     return written
 
 

@@ -46,6 +46,16 @@ def test_clean_new_files_runs_once(spark, sf001, scratch_dir):
     assert spark.read.parquet(clean_t).count() == len(expected)
 
 
+def test_clean_new_files_retry_after_lost_log_write(spark, sf001, scratch_dir):
+    expected = duck(sf001, loads.CLEAN_NEW_FILES_SQL)
+    clean_t = os.path.join(scratch_dir, "clean")
+    loads.clean_new_files(spark, sf001, clean_t, os.path.join(scratch_dir, "log_a"))
+    # A run whose log write was lost looks like a fresh log: the retry must rewrite, not add.
+    retry = loads.clean_new_files(spark, sf001, clean_t, os.path.join(scratch_dir, "log_b"))
+    assert_same_rows(retry, expected)
+    assert spark.read.parquet(clean_t).count() == len(expected)
+
+
 def test_apply_rule_draft(spark, sf001, scratch_dir):
     expected = duck(sf001, loads.APPLY_RULE_DRAFT_SQL)
     assert_same_rows(loads.apply_rule_draft(spark, sf001), expected)
