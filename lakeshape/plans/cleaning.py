@@ -16,7 +16,7 @@ from lakeshape.functions.numbers import cast_text
 from lakeshape.operators.reshape import reshape
 from lakeshape.operators.rules import check_rules
 from lakeshape.plans.reference_sql import clean_sql
-from lakeshape.schema import DECIMAL_LAYOUT, LEGACY_LAYOUT, CleanLayout
+from lakeshape.schema import DECIMAL_LAYOUT, EVENT_COLUMNS, LEGACY_LAYOUT, CleanLayout
 from lakeshape.sources.tables import TableFolder
 
 
@@ -81,3 +81,23 @@ def clean_composite_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_COMPOSITE_SQL = clean_sql("composite_events")
 CLEAN_HOLDOUT_SQL = clean_sql("holdout_events")
 CLEAN_COMPOSITE_DECIMAL_SQL = clean_sql("composite_events", decimal_money=True)
+
+
+def clean_composite_first_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows of the composite feed with each repeated or re-sent event kept once.
+
+    Events equal in all 20 event columns are one event; its first delivery is
+    cleaned. The de-duplication is one grouped aggregate (partial per task), so
+    a hot group of copies costs one row per task before the shuffle.
+    """
+    from lakeshape.operators.landings import first_delivery
+
+    folder = TableFolder(spark, tables_dir)
+    rules = folder.read("event_rules")
+    rule_rows = check_rules(rules)
+    firsts = first_delivery(folder.read("composite_events"))
+    return clean_events(firsts, rules, LEGACY_LAYOUT, validate=False, rule_rows=rule_rows)
+
+
+CLEAN_COMPOSITE_FIRST_DELIVERY_SQL = clean_sql("(SELECT DISTINCT " + ", ".join(
+    f'"{c}"' for c in EVENT_COLUMNS) + " FROM composite_events)")

@@ -45,6 +45,15 @@ def empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.empty_columns(_events(spark, tables_dir))
 
 
+def landing_without_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The composite landing table without the columns that hold no value at all.
+
+    One aggregate job finds the empty columns (only their names reach the
+    driver); the table is then delivered without them.
+    """
+    return C.drop_empty_columns(_events(spark, tables_dir))
+
+
 def distinct_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct non-null values per landing column."""
     return P.distinct_value_counts(_events(spark, tables_dir))

@@ -18,6 +18,7 @@ CASES = [
     (cleaning.clean_composite, cleaning.CLEAN_COMPOSITE_SQL, True),
     (cleaning.clean_holdout, cleaning.CLEAN_HOLDOUT_SQL, True),
     (cleaning.clean_composite_decimal, cleaning.CLEAN_COMPOSITE_DECIMAL_SQL, True),
+    (cleaning.clean_composite_first_delivery, cleaning.CLEAN_COMPOSITE_FIRST_DELIVERY_SQL, True),
     (reshaping.reshape_events, reshaping.RESHAPE_EVENTS_SQL, True),
     (reshaping.reshape_events_keep_unmatched, reshaping.RESHAPE_EVENTS_KEEP_UNMATCHED_SQL, True),
     (reshaping.lookup_event_category, reshaping.LOOKUP_EVENT_CATEGORY_SQL, True),

@@ -258,3 +258,15 @@ def test_missing_tokens_mark_unused_slots(spark):
     rows[0][7] = "NA"
     rows[1][7] = "None"
     check_rules(_rules(spark, rows))
+
+
+def test_landing_without_empty_columns(spark, sf001):
+    from lakeshape.plans import profiling
+    df = profiling.landing_without_empty_columns(spark, sf001)
+    empty = [r[0] for r in profiling.empty_columns(spark, sf001).collect()]
+    assert set(df.columns) == set(landing_columns(spark, sf001)) - set(empty)
+    assert df.count() == spark.read.parquet(os.path.join(sf001, "composite_events.parquet")).count()
+
+
+def landing_columns(spark, folder):
+    return spark.read.parquet(os.path.join(folder, "composite_events.parquet")).columns
