@@ -76,11 +76,11 @@ def _records(files: DataFrame, name_col: str, content_col: str, sep: str) -> Dat
     """
     first = F.regexp_replace(F.substring_index(_strip_text(F.col(content_col)), "\n", 1), "\r$", "")
     header = F.transform(split_fields(first, sep), lambda f: _unquoted(f))
-    lines = text_lines(files, name_col, content_col, header)
-    return (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .withColumn("_fields", split_fields(F.col("line"), sep))
-    )
+    lines = text_lines(files, name_col, content_col, header).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    # A file is one row, so one task splits it into lines; the lines are then
+    # hash-spread by (file, line), so tokenising a file that holds a large share of all
+    # records is spread over every task instead of staying on one.
+    return lines.repartition("_file", "line_no").withColumn("_fields", split_fields(F.col("line"), sep))
 
 
 def parse_delimited(files: DataFrame, name_col: str = "source_file", content_col: str = "content",
