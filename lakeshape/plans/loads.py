@@ -56,7 +56,7 @@ def latest_landing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each file's latest landing, cleaned, with source_file and landed_at."""
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    latest = L.keep_latest_landing(folder.read("composite_events"))
+    latest = L.keep_latest_landing(folder.read("composite_events", spread_input=True))
     return clean_events(latest, rules, LEGACY_LAYOUT, keep=("source_file", "landed_at"), validate=False, rule_rows=n)
 
 
@@ -119,7 +119,7 @@ def clean_new_files(spark: SparkSession, tables_dir: str, clean_target: str | No
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    events = folder.read("composite_events")
+    events = folder.read("composite_events", spread_input=True)
     log = _read_log(spark, folder.read("load_log"), log_target)
     pending = _pending_files(L.latest_landings(events), log, COMPOSITE_DATASET)
     clean = clean_events(_rows_of(events, pending), rules, LEGACY_LAYOUT, keep=("source_file",),
