@@ -140,19 +140,23 @@ def rule_draft_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_draft_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid draft: landing rows it would reshape differently, newly match or stop matching.
 
+    The current rule table must itself be valid (the job fails otherwise).
+
     Landing rows are first collapsed to distinct (description, slot values)
     with their counts, since the reshape depends on nothing else. Each
     collapsed row is joined (broadcast, size-checked) to the per-draft pairs
     of current and proposed layouts of its description.
     """
     folder = TableFolder(spark, tables_dir)
+    current_rules = folder.read("event_rules")
+    R.check_rules(current_rules)
     drafts = folder.read("rule_drafts")
     valid = R.rule_problems(drafts, ["draft_id"]).where("valid").select("draft_id")
     valid_ids = valid.select(F.array_sort(F.collect_set("draft_id"))).scalar()
 
     proposed = (drafts.join(valid, "draft_id", "left_semi")
                 .transform(lambda d: R.layout_table(d, CLEAN_ATTRIBUTES, keys=["draft_id"])))
-    current = (R.layout_table(folder.read("event_rules"), CLEAN_ATTRIBUTES)
+    current = (R.layout_table(current_rules, CLEAN_ATTRIBUTES)
                .select(F.explode(valid_ids).alias("draft_id"), "*"))
     cur = current.select("draft_id", R.DESCRIPTION, *[F.col(c).alias(f"c{c}") for c in current.columns
                                                       if c not in ("draft_id", R.DESCRIPTION)], F.lit(True).alias("_in_c"))
