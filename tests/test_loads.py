@@ -125,3 +125,14 @@ def test_rule_draft_impact_brute_force(spark, sf001):
         expected.append((d, changed, added, dropped))
     got = sorted(tuple(r) for r in rulebook.rule_draft_impact(spark, sf001).collect())
     assert got == sorted(expected)
+
+
+def test_clean_all_landing_is_the_three_feeds(spark, sf001):
+    from lakeshape.plans import ingest
+    both = ingest.clean_all_landing(spark, sf001)
+    assert both.columns[-1] == "feed"
+    assert_same_rows(both.where("feed = 'table'").drop("feed"), duck(sf001, cleaning.CLEAN_COMPOSITE_SQL))
+    assert_same_rows(both.where("feed = 'csv'").drop("feed"), duck(sf001, ingest.CLEAN_LANDING_CSV_SQL))
+    assert_same_rows(both.where("feed = 'workbook'").drop("feed"),
+                     ingest.clean_landing_workbooks(spark, sf001).toPandas())
+    assert both.where("feed NOT IN ('table', 'csv', 'workbook')").count() == 0
