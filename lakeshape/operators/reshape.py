@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators.joins import join_small
 from lakeshape.operators.rules import CATEGORY, DESCRIPTION, check_rules, layout_table
-from lakeshape.schema import LEGACY_LAYOUT, TEXT_LAYOUT, CleanLayout
+from lakeshape.schema import TEXT_LAYOUT, CleanLayout
 
 
 def _slot_value(slot_number: Column, slots: Column) -> Column:
@@ -93,4 +93,4 @@ def reshape(events: DataFrame, rules: DataFrame, layout: CleanLayout = TEXT_LAYO
     )
 
 
-__all__ = ["lookup_category", "events_of_category", "reshape", "LEGACY_LAYOUT", "TEXT_LAYOUT"]
+__all__ = ["lookup_category", "events_of_category", "reshape"]

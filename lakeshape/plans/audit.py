@@ -11,7 +11,7 @@ from lakeshape.operators.joins import join_small
 from lakeshape.operators.rules import CATEGORY, DESCRIPTION, InvalidRulesError, rule_problems
 from lakeshape.functions.text import normalise_name
 from lakeshape.plans.reference_sql import EVENT_COLUMN_LIST, norm_name, q
-from lakeshape.schema import EVENT_COLUMNS, LANDING_COLUMNS
+from lakeshape.schema import LANDING_COLUMNS
 from lakeshape.sources.tables import TableFolder
 
 # White space trimmed from both ends when suggesting a rule for a description.

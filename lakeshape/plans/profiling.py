@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.numbers import (
-    DECIMAL_NUMBER_PATTERN, has_fraction, is_legacy_number, is_out_of_range, legacy_smallint,
+    DECIMAL_NUMBER_PATTERN, has_fraction, is_out_of_range, legacy_smallint,
 )
 from lakeshape.operators import clean as C
 from lakeshape.operators import profile as P

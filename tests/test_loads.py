@@ -5,12 +5,11 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from lakeshape.operators.rules import InvalidRulesError
 from lakeshape.plans import cleaning, loads, rulebook
-from lakeshape.schema import CLEAN_ATTRIBUTES, SLOT_COLUMNS
+from lakeshape.schema import CLEAN_ATTRIBUTES
 
 
 def test_by_category_reads_back_clean_rows(spark, sf001, scratch_dir):

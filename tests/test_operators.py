@@ -4,13 +4,11 @@ Every row below is invented for the tests; none comes from a real feed.
 """
 
 import io
-import math
 import os
 import zipfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshape.functions.numbers import exact_decimal, legacy_smallint

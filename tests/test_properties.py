@@ -13,7 +13,7 @@ from lakeshape.operators import clean as C
 from lakeshape.operators import columns as COL
 from lakeshape.operators.reshape import reshape
 from lakeshape.operators.rules import normalise_rules
-from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS, FIXED_COLUMNS, SLOT_COLUMNS, TEXT_LAYOUT
+from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS, SLOT_COLUMNS, TEXT_LAYOUT
 
 RULE_COLUMNS = ["event_description", "event_category", *[f"attribute{n}" for n in range(1, 11)]]
 # Attribute names as a rule author might write them, plus one that is not a clean column.

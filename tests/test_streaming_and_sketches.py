@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from lakeshape.plans import audit, cleaning, profiling
