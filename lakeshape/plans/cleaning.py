@@ -55,21 +55,45 @@ def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGA
 
 
 def _clean_feed(spark: SparkSession, tables_dir: str, feed: str, layout: CleanLayout,
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = (), lake_root: str | None = None, dataset: str | None = None,
+                mode: str = "errorifexists") -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     rule_rows = check_rules(rules)
-    return clean_events(folder.read(feed, spread_input=True), rules, layout, keep=keep, validate=False, rule_rows=rule_rows)
+    clean = clean_events(folder.read(feed, spread_input=True), rules, layout, keep=keep, validate=False,
+                         rule_rows=rule_rows)
+    if lake_root is None:
+        return clean
+    return write_to_lake(spark, tables_dir, lake_root, clean, dataset, mode)
 
 
-def clean_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the composite landing feed with the legacy smallint layout."""
-    return _clean_feed(spark, tables_dir, "composite_events", LEGACY_LAYOUT)
+def write_to_lake(spark: SparkSession, tables_dir: str, lake_root: str, df: DataFrame, dataset: str,
+                  mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as the lake dataset ``dataset`` (resolved through the folder's lake_catalog
+    under ``lake_root``) and return it read back. The default mode fails if it exists."""
+    from lakeshape.sources.lake import Lake
 
+    lake = Lake(spark, lake_root, TableFolder(spark, tables_dir).read("lake_catalog"))
+    lake.write(df, dataset, mode=mode)
+    return lake.read(dataset)
 
-def clean_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the holdout landing feed exactly as the composite feed."""
-    return _clean_feed(spark, tables_dir, "holdout_events", LEGACY_LAYOUT)
+
+def clean_composite(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Clean the composite landing feed with the legacy smallint layout.
+
+    With ``lake_root`` the rows are written as the lake's clean/composite
+    dataset (Parquet) and returned read back.
+    """
+    return _clean_feed(spark, tables_dir, "composite_events", LEGACY_LAYOUT, lake_root=lake_root,
+                       dataset="clean/composite", mode=mode)
+
+
+def clean_holdout(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                  mode: str = "errorifexists") -> DataFrame:
+    """Clean the holdout landing feed exactly as the composite feed (into clean/holdout)."""
+    return _clean_feed(spark, tables_dir, "holdout_events", LEGACY_LAYOUT, lake_root=lake_root,
+                       dataset="clean/holdout", mode=mode)
 
 
 def clean_composite_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,17 @@ def category_amount_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def member_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per member and category of the clean table: events, day range and paid total."""
-    return member_category_summary_of(cleaning.clean_composite(spark, tables_dir))
+def member_category_summary(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                            mode: str = "errorifexists") -> DataFrame:
+    """Per member and category of the clean table: events, day range and paid total.
+
+    With ``lake_root`` the summary is written as the lake's business/composite
+    dataset and returned read back.
+    """
+    summary = member_category_summary_of(cleaning.clean_composite(spark, tables_dir))
+    if lake_root is None:
+        return summary
+    return cleaning.write_to_lake(spark, tables_dir, lake_root, summary, "business/composite", mode)
 
 
 def member_category_summary_of(clean: DataFrame) -> DataFrame:

@@ -51,3 +51,17 @@ def test_quarantine_is_written(spark, sf001, scratch_dir):
     written = ingest.csv_quarantine_malformed(spark, sf001, target=target)
     assert_same_rows(written, duck(sf001, ingest.CSV_QUARANTINE_MALFORMED_SQL))
     assert os.path.isdir(target)
+
+
+def test_jobs_write_their_lake_datasets(spark, sf001, scratch_dir):
+    from lakeshape.plans import cleaning
+    root = os.path.join(scratch_dir, "lake")
+    expected = duck(sf001, cleaning.CLEAN_COMPOSITE_SQL)
+    assert_same_rows(cleaning.clean_composite(spark, sf001, lake_root=root), expected)
+    assert os.path.isdir(os.path.join(root, "clean", "composite.parquet"))
+    with pytest.raises(Exception):
+        cleaning.clean_composite(spark, sf001, lake_root=root)
+    assert_same_rows(cleaning.clean_holdout(spark, sf001, lake_root=root), duck(sf001, cleaning.CLEAN_HOLDOUT_SQL))
+    summary = reports.member_category_summary(spark, sf001, lake_root=root)
+    assert_same_rows(summary, duck(sf001, reports.MEMBER_CATEGORY_SUMMARY_SQL))
+    assert os.path.isdir(os.path.join(root, "business", "composite.parquet"))
