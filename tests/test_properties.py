@@ -67,8 +67,13 @@ def _by_composition(events, rules):
     return COL.union_all(branches)
 
 
+def _plain(x):
+    return "NaN" if isinstance(x, float) and x != x else x
+
+
 def _sorted(df):
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+    rows = (tuple(_plain(x) for x in r) for r in df.collect())
+    return sorted(rows, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
