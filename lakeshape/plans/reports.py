@@ -27,6 +27,7 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counts_of(shaped: DataFrame) -> DataFrame:
+    """Per category of reshaped rows: rows, distinct members and share of all rows."""
     counts = shaped.groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("members"))
     # The window spans one row per category, a handful of rows.
     total = F.sum("rows").over(Window.partitionBy())
@@ -58,6 +59,7 @@ def member_category_summary(spark: SparkSession, tables_dir: str, lake_root: str
 
 
 def member_category_summary_of(clean: DataFrame) -> DataFrame:
+    """Per id and category of a clean table: events, first and last day, bigint paid total."""
     return clean.groupBy("id", CATEGORY).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.min("Days").alias("first_day"),
