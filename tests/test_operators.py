@@ -268,3 +268,26 @@ def test_landing_without_empty_columns(spark, sf001):
 
 def landing_columns(spark, folder):
     return spark.read.parquet(os.path.join(folder, "composite_events.parquet")).columns
+
+
+def test_xml_round_trip_keeps_text(spark, scratch_dir):
+    from lakeshape.sources.files import read_table
+    # Made-up rows: leading zeros, surrounding spaces, case, a missing value and markup characters.
+    rows = [("007", " Spaced ", None), ("M1", "a<b & c", "x"), ("m1", "", "1e3")]
+    df = spark.createDataFrame(rows, "id string, note string, Days string")
+    path = os.path.join(scratch_dir, "events.xml")
+    df.write.option("rowTag", "event").xml(path)
+    back = read_table(spark, path, "xml", columns=["id", "note", "Days"], rowTag="event")
+    got = sorted(tuple(r) for r in back.collect())
+    assert ("007", " Spaced ", None) in got and ("M1", "a<b & c", "x") in got
+    assert len(got) == 3
+
+
+def test_tsv_files_read_like_csv(spark, scratch_dir):
+    from lakeshape.sources.files import read_table
+    path = os.path.join(scratch_dir, "feed.tsv")
+    # Made-up TSV: a quoted field holding a tab and a doubled quote, an empty field, a short record.
+    with open(path, "w") as f:
+        f.write('id\tevent_descr\tnote\nm1\t"a\tb ""q"""\t\nm2\tview\nm3\tclick\t z \n')
+    df = read_table(spark, path, columns=["id", "event_descr", "note"])
+    assert sorted(tuple(r) for r in df.collect()) == [("m1", 'a\tb "q"', None), ("m3", "click", " z ")]
