@@ -1,3 +1,58 @@
-"""The training corpus pipeline: from raw documents to packed training sequences."""
+"""The training corpus pipeline: from raw documents to packed training sequences.
 
-STAGES: list = []
+Each stage takes the documents that the one before it kept, and is written as
+Parquet before the next one reads it, so a failed run can go on from there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeshape.llm import line_quality, ngram_join, packing, passages, quality_classifier
+from lakeshape.llm.graphs import saved
+from lakeshape.llm.texts import read_documents, tokenizer_file
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop documents that the quality classifier scores low."""
+    return quality_classifier.keep_good(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def clean_by_line(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop failing lines, and documents that lose too much by it."""
+    return line_quality.clean_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep the first document of every group of near-copies."""
+    groups = ngram_join.similar_groups(docs)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Cut passages that an earlier document, or the same one, already has."""
+    return passages.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Pack what is left into training windows."""
+    return packing.packing_plan(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+STAGES = [
+    ("quality classifier", keep_good_documents),
+    ("quality rules", clean_by_line),
+    ("n-gram join", keep_one_of_each_group),
+    ("repeated passages", remove_repeated_passages),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, tables: str) -> DataFrame:
+    """All stages over the documents in the folder ``tables``."""
+    docs = read_documents(spark, tables)
+    for name, stage in STAGES[:-1]:
+        docs = saved(stage(spark, docs, tables), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, tables)

@@ -17,11 +17,14 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.graphs import components, saved
@@ -34,6 +37,8 @@ BLOCK = 1000
 
 #: Counters of the frequency table, and how many are summed together.
 COUNTERS, CHUNK = 1 << 22, 1 << 12
+#: N-grams counted at least so often are frequent; the classes that hold one are dealt into so many parts.
+FREQUENT, PARTS = 5000, 64
 #: Odd multipliers for the words of an n-gram, by their place.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -100,26 +105,33 @@ def signature(members: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n_shingles``, the signature ``class`` of its set (null if empty) and the rarest n-grams, ``prefix``."""
+    """Per document: ``n_shingles``, the signature ``class`` of its set (null if empty) and its rarest n-grams.
+
+    These stand in ``prefix``, or in ``frequent`` if many documents have them.
+    """
     known = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = known.value
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), size)
-            prefixes = []
+            prefixes, frequent = [], []
             for members in sets:
-                order = np.lexsort((members, counts[members % np.uint64(COUNTERS)]))
-                prefixes.append(members[order[: prefix_length(len(members), percent)]].astype(np.int64))
+                times = counts[members % np.uint64(COUNTERS)]
+                first = np.lexsort((members, times))[: prefix_length(len(members), percent)]
+                rare = np.count_nonzero(times[first] < FREQUENT)
+                prefixes.append(members[first[:rare]].astype(np.int64))
+                frequent.append(members[first[rare:]].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                     pa.array([signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(frequent, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "class", "prefix"],
+                ["doc_id", "n_shingles", "class", "prefix", "frequent"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, class long, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, class long, prefix array<long>, frequent array<long>")
 
 
 class BlockJoin:
@@ -171,20 +183,55 @@ class BlockJoin:
 
 
 def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between the classes of every pair of blocks; ``members``: pair, side, class, text."""
+    """Links ``a, b`` between the classes of every pair of blocks; ``members``: cluster, pair, side, class, text.
+
+    The rows of a pair of blocks arrive one after the other, so a task holds one pair at a time.
+    """
+
+    def linked(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+        sets = ngram_sets([zstandard.decompress(text) for _, _, text in rows], size)
+        right = [i for i, members in enumerate(sets) if signature(members) == rows[i][1]]  # other texts may share an id
+        if len(right) < 2:
+            return []
+        join = BlockJoin([sets[i] for i in right], np.array([rows[i][0] for i in right]), percent)
+        return [(rows[right[x]][1], rows[right[y]][1]) for x, y in join.links()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("cluster", "i", "j", "side", "class", "text"))))
+        for _, pair in groupby(rows, key=itemgetter(0, 1, 2)):
+            if found := linked([row[3:] for row in pair]):
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
+
+    keys = ["cluster", "i", "j"]
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
-    def run(group: pa.Table) -> pa.Table:
-        classes = group.column("class").to_pylist()
-        sets = ngram_sets(group.column("text").to_pylist(), size)
-        right = [i for i, s in enumerate(sets) if signature(s) == classes[i]]  # another text may have the same document id
-        found = []
-        if len(right) > 1:
-            sides = np.array(group.column("side").to_pylist())[right]
-            found = [(classes[right[x]], classes[right[y]]) for x, y in BlockJoin([sets[i] for i in right], sides, percent).links()]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return members.groupBy("cluster", "pair").applyInArrow(run, "a long, b long")
+def prefix_links(described: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all classes with an n-gram of their prefixes in common: each to the smallest one.
+
+    Classes of a frequent n-gram are first dealt into parts, whose smallest classes are then joined in turn.
+    """
+    salted = lambda name, salt: F.transform(name, lambda token: F.struct(token.alias("token"), salt.alias("part")))
+    parts = F.concat(salted("prefix", F.lit(0)), salted("frequent", F.pmod("class", F.lit(PARTS)).cast("int") + 1))
+    tokens = described.where("class is not null").select("class", F.explode(parts).alias("of")).select("class", "of.token", "of.part")
+    in_part = Window.partitionBy("token", "part").orderBy("class")
+    tokens = tokens.select("class", "token", "part", F.first("class").over(in_part).alias("hub"))
+    links = tokens.where("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b"))
+    hubs = tokens.where("part > 0 and class = hub").select("token", "class").distinct()
+    whole = Window.partitionBy("token").orderBy("class")
+    hubs = hubs.select("class", F.first("class").over(whole).alias("hub")).where("class <> hub")
+    return links.union(hubs.select("class", "hub"))
+
+
+def packed(texts: DataFrame) -> DataFrame:
+    """The texts compressed, to be moved between tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            small = [zstandard.compress(text, 3) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["first_id", "text"])
+
+    return texts.mapInArrow(run, "first_id long, text binary")
 
 
 def similar_groups(
@@ -200,18 +247,16 @@ def similar_groups(
     described = saved(describe(texts, size, percent), "ngram-join")
     classes = described.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
 
-    tokens = described.where("class is not null").select(F.explode("prefix").alias("token"), "class")
-    hubs = tokens.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last")
-    clusters = components(tokens.join(hubs, "token").where("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b")))
+    clusters = components(prefix_links(described))
     clusters = clusters.select(F.col("node").alias("class"), F.col("root").alias("cluster"))
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "cluster").join(classes, "class").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    members = placed.join(texts.withColumnRenamed("doc_id", "first_id"), "first_id")
+    members = placed.join(packed(texts), "first_id")
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = members.select("cluster", "class", "text", "block", meets.alias("other")).select(
         "cluster", "class", "text",
-        F.struct(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("pair"),
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"),
     )
     groups = components(join_blocks(members, size, percent)).select(F.col("node").alias("class"), "root")
