@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from lakeshape.sources.storage import NoSharedFolderError, work_folder
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write a table into the session's shared checkpoint folder and read it back.
 
     Later steps then depend on the written files alone, so a lost executor costs no earlier work. Only a session without
-    such a folder, as in local tests, gets one of its own.
+    such a folder, as in local tests, gets one of its own. What was shuffled to make the table is removed from the
+    executors' disks as soon as it is written.
     """
     spark = df.sparkSession
     try:
@@ -22,7 +25,12 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     except NoSharedFolderError:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshape-"))
         folder = work_folder(spark, job)
-    df.write.parquet(folder)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -5,7 +5,7 @@ compared the way difference-cover sorting does it, by names of a sample:
 
 1. Sample: of the short strings in each window of ``length`` bytes the one with the smallest hash is an anchor. The choice
    depends on the window's bytes alone, so any two equal windows have their anchor at the same place, which is what a
-   difference cover is for. About one position in forty is an anchor.
+   difference cover is for. About one position in thirty is an anchor.
 2. Names: all windows with one anchor form a run, named by the anchor and the bytes that the run covers. Runs are sorted by
    name. A run whose neighbour before it has the same name repeats it whole.
 3. Remaining suffixes: where runs share an anchor but not their name, as at the edges of a passage, their windows get names
@@ -32,8 +32,8 @@ from lakeshape.llm.graphs import saved
 from lakeshape.llm.texts import keyed_texts, read_documents, slices
 
 LENGTH = 100
-#: Bytes of an anchor.
-ANCHOR = 24
+#: Bytes of an anchor, a multiple of eight.
+ANCHOR = 48
 #: Texts are worked on in stretches of so many bytes, which overlap by a window.
 STRETCH = 1 << 22
 RUNS = "anchor long, name long, doc_id long, start long, windows long, settled boolean"
@@ -68,8 +68,10 @@ class Stretch:
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Anchor hashes, names, first windows and numbers of windows of all runs."""
-        g = self.grams
-        hashes = mixed(g[: len(g) - 16] + g[8 : len(g) - 8] * np.uint64(3) + g[16:] * np.uint64(7))
+        hashes = np.zeros(len(self.grams) - ANCHOR + 8, np.uint64)
+        for i in range(0, ANCHOR, 8):
+            hashes += self.grams[i : i + len(hashes)] * np.uint64(2 * i + 1)
+        hashes = mixed(hashes)
         width = length - ANCHOR + 1
         low = np.uint64(STRETCH * 2 - 1)
         least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)  # the first one wins a tie
@@ -204,7 +206,7 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document the windows that also start earlier, as parallel arrays ``starts`` and ``counts`` of runs."""
     compared = saved(compare_neighbours(sample_runs(texts, length)), "passages")
     others = compare_neighbours(remaining_windows(texts, compared.where("anchor is not null"), length))
-    repeats = compared.where("anchor is null").union(others.where("anchor is null"))
+    repeats = compared.where("anchor is null").union(saved(others.where("anchor is null"), "passages"))
     return repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
 
 
