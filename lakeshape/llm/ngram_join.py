@@ -37,8 +37,11 @@ BLOCK = 1000
 
 #: Counters of the frequency table, and how many are summed together.
 COUNTERS, CHUNK = 1 << 22, 1 << 12
-#: N-grams counted at least so often are frequent; the classes that hold one are dealt into so many parts.
-FREQUENT, PARTS = 5000, 64
+#: N-grams counted more often than this times the mean are frequent; the classes that hold one are dealt into so many parts.
+FREQUENT, PARTS = 100, 64
+#: Classes that share an n-gram are paired one by one up to so many.
+NEIGHBOURS = 16
+PAIR, LINK, PART = range(3)
 #: Odd multipliers for the words of an n-gram, by their place.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -68,9 +71,14 @@ def ngram_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:
     return sets
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """How many of a set's first members any similar set must share one of."""
-    return n - -(-percent * n // 100) + 1
+def prefix_length(n: int, percent: int, shared: int = 1) -> int:
+    """How many of a set's first members any similar set must share ``shared`` of."""
+    return min(n, n - -(-percent * n // 100) + shared)
+
+
+def shared_members(n: int) -> int:
+    """How many members of its prefix a set of ``n`` is asked to share: the more, the fewer sets meet by chance."""
+    return 1 + n // 8
 
 
 def frequencies(docs: DataFrame, size: int) -> np.ndarray:
@@ -89,14 +97,14 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
                 part = np.frombuffer(zlib.decompress(counts), np.uint32)
-                totals[chunk] = np.minimum(totals.get(chunk, 0) + part.astype(np.uint64), 0xFFFF)
-        packed = [total.astype(np.uint16).tobytes() for total in totals.values()]
+                totals[chunk] = np.minimum(totals.get(chunk, 0) + part.astype(np.uint64), 0xFFFFFFFF)
+        packed = [total.astype(np.uint32).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], ["chunk", "counts"])
 
     parts = docs.mapInArrow(count, "chunk int, counts binary").repartition("chunk").mapInArrow(add, "chunk int, counts binary").toArrow()
-    table = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint16)
+    table = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
     for chunk, counts in zip(parts.column("chunk").to_pylist(), parts.column("counts").to_pylist()):
-        table[chunk] = np.frombuffer(counts, np.uint16)
+        table[chunk] = np.frombuffer(counts, np.uint32)
     return table.reshape(-1)
 
 
@@ -107,31 +115,37 @@ def signature(members: np.ndarray) -> int:
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: ``n_shingles``, the signature ``class`` of its set (null if empty) and its rarest n-grams.
 
-    These stand in ``prefix``, or in ``frequent`` if many documents have them.
+    These stand in ``prefix``, or in ``frequent`` if many documents have them. ``need``: how many of them a similar set
+    shares, or as many as it is asked for itself, if fewer.
     """
     known = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = known.value
+        often = FREQUENT * (1 + counts.mean())
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), size)
             prefixes, frequent = [], []
+            seen: set[bytes] = set()
             for members in sets:
+                if members.tobytes() in seen:  # copies within a batch need no prefix of their own
+                    members = members[:0]
+                seen.add(members.tobytes())
                 times = counts[members % np.uint64(COUNTERS)]
-                first = np.lexsort((members, times))[: prefix_length(len(members), percent)]
-                rare = np.count_nonzero(times[first] < FREQUENT)
+                first = np.lexsort((members, times))[: prefix_length(len(members), percent, shared_members(len(members)))]
+                rare = np.count_nonzero(times[first] < often)
                 prefixes.append(members[first[:rare]].astype(np.int64))
                 frequent.append(members[first[rare:]].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                     pa.array([signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(frequent, pa.list_(pa.int64())),
+                    pa.array(frequent, pa.list_(pa.int64())), pa.array([shared_members(len(s)) for s in sets], pa.int64()),
                 ],
-                ["doc_id", "n_shingles", "class", "prefix", "frequent"],
+                ["doc_id", "n_shingles", "class", "prefix", "frequent", "need"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, class long, prefix array<long>, frequent array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, class long, prefix array<long>, frequent array<long>, need long")
 
 
 class BlockJoin:
@@ -206,21 +220,59 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
-def prefix_links(described: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all classes with an n-gram of their prefixes in common: each to the smallest one.
+def compare_prefixes(described: DataFrame) -> DataFrame:
+    """Classes that share an n-gram of their prefixes, as rows ``kind, a, b, need``.
 
-    Classes of a frequent n-gram are first dealt into parts, whose smallest classes are then joined in turn.
+    ``pair``: both have one rare n-gram in common; they can only be similar if they have ``need`` of them. ``link``: both
+    have an n-gram that more than ``NEIGHBOURS`` classes share, whose pairs are not listed but go to one cluster.
+    ``part``: class ``a`` is the smallest of its part for the frequent n-gram ``b``.
     """
     salted = lambda name, salt: F.transform(name, lambda token: F.struct(token.alias("token"), salt.alias("part")))
     parts = F.concat(salted("prefix", F.lit(0)), salted("frequent", F.pmod("class", F.lit(PARTS)).cast("int") + 1))
-    tokens = described.where("class is not null").select("class", F.explode(parts).alias("of")).select("class", "of.token", "of.part")
-    in_part = Window.partitionBy("token", "part").orderBy("class")
-    tokens = tokens.select("class", "token", "part", F.first("class").over(in_part).alias("hub"))
-    links = tokens.where("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b"))
-    hubs = tokens.where("part > 0 and class = hub").select("token", "class").distinct()
-    whole = Window.partitionBy("token").orderBy("class")
-    hubs = hubs.select("class", F.first("class").over(whole).alias("hub")).where("class <> hub")
-    return links.union(hubs.select("class", "hub"))
+    tokens = described.where("class is not null").select("class", "need", F.explode(parts).alias("of"))
+    keys = ["token", "part"]
+    tokens = tokens.select("of.token", "of.part", "class", "need").repartition(*keys).sortWithinPartitions(*keys, "class")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 6  # the last rows of the batch before: token, part, class, need, place, smallest class
+        for batch in batches:
+            token, part, cls, need = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
+            old = len(held[0])
+            same = np.concatenate([[False], (token[1:] == token[:-1]) & (part[1:] == part[:-1])])
+            new = ~(same & np.concatenate([[False], cls[1:] == cls[:-1]]))
+            new[:old] = True
+            place, hub = np.zeros(len(token), np.int64), cls.copy()
+            place[:old], hub[:old] = held[4], held[5]
+            token, part, cls, need, same, place, hub = (x[new] for x in (token, part, cls, need, same, place, hub))
+            index = np.arange(len(token))
+            start = np.maximum.accumulate(np.where(same & (index > 0), 0, index))
+            fresh = index >= old
+            place[fresh] = (index - start + place[start])[fresh]
+            hub[fresh] = hub[start][fresh]
+            rows = []
+            for back in range(1, NEIGHBOURS + 1):
+                at = index[(index >= max(old, back)) & (place >= back) & (place <= NEIGHBOURS) & (part == 0)]
+                if not len(at):
+                    break
+                rows.append((np.zeros(len(at), np.int64), cls[at], cls[at - back], np.minimum(need[at], need[at - back])))
+            crowded = index[fresh & ((place > NEIGHBOURS) | (part > 0)) & (place > 0)]
+            first = index[fresh & (place == NEIGHBOURS + 1) & (part == 0)]
+            linked = np.concatenate([crowded, *(first - back for back in range(1, NEIGHBOURS + 1))])
+            rows.append((np.ones(len(linked), np.int64), cls[linked], hub[linked], linked * 0))
+            heads = index[fresh & (place == 0) & (part > 0)]
+            rows.append((np.full(len(heads), 2), cls[heads], token[heads], heads * 0))
+            held = [x[-NEIGHBOURS - 1 :] for x in (token, part, cls, need, place, hub)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["kind", "a", "b", "need"])
+
+    return tokens.mapInArrow(run, "kind long, a long, b long, need long")
+
+
+def prefix_links(described: DataFrame) -> DataFrame:
+    """Links ``a, b`` between classes, such that any two similar ones are connected."""
+    compared = saved(compare_prefixes(described), "ngram-join")
+    pairs = compared.where(f"kind = {PAIR}").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need"))
+    parts = compared.where(f"kind = {PART}").select("a", F.first("a").over(Window.partitionBy("b").orderBy("a")).alias("b"))
+    return pairs.where("n >= need").select("a", "b").union(compared.where(f"kind = {LINK}").select("a", "b")).union(parts)
 
 
 def packed(texts: DataFrame) -> DataFrame:

@@ -104,6 +104,6 @@ class WordCache(dict):
         if self.held > self.limit:
             self.clear()
             self.held = 0
-        new = list(set(chain.from_iterable(texts)).difference(self))
+        new = [word for word in set(chain.from_iterable(texts)) if word not in self]
         self.held += sum(map(len, new))
         self.update(zip(new, self.compute(new)))
