@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Top-k work per column is split over this many hash buckets of the value, so
@@ -68,36 +68,25 @@ def top_values(df: DataFrame, k: int = 5, columns: Sequence[str] | None = None,
     )
 
 
-def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14,
-                           exact_below: int = 1000) -> DataFrame:
+def _approx_distinct(column: str, lg_k: int) -> Column:
+    """Estimated distinct non-null values; the fixed character keeps empty text, which sketches skip."""
+    value = F.concat(F.lit("="), F.col(_q(column)).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+
+
+def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null values per column: column_name, approx_distinct.
 
-    One pass of HLL sketches (``hll_sketch_agg``, merged partially per task)
-    estimates every column; with ``lg_k`` 14 the relative standard error is
-    below 1%. Columns whose estimate is below ``exact_below`` are then counted
-    exactly, which is cheap because their values are few, so small counts are
-    exact.
+    One pass of HLL sketches, merged partially per task, estimates every
+    column; with ``lg_k`` 14 the relative standard error is below 1%, and
+    counts up to some hundreds come out exact but for rare hash collisions.
     """
     columns = list(columns or df.columns)
-    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(_q(c)).cast("string"), lg_k)).alias(f"_e{i}")
-                for i, c in enumerate(columns)]
-    estimates = df.agg(*sketches).first()
-    small = [c for i, c in enumerate(columns) if estimates[f"_e{i}"] < exact_below]
-    large = [(c, float(estimates[f"_e{i}"])) for i, c in enumerate(columns) if c not in small]
-    spark = df.sparkSession
-    parts = []
-    if large:
-        parts.append(spark.createDataFrame(large, "column_name string, approx_distinct double"))
-    if small:
-        exact = distinct_value_counts(df, small)
-        parts.append(exact.select("column_name", F.col("distinct_values").cast("double").alias("approx_distinct")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    estimates = df.agg(*(_approx_distinct(c, lg_k).alias(f"_e{i}") for i, c in enumerate(columns)))
+    rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"_e{i}").alias("approx_distinct")) for i, c in enumerate(columns)))
+    return estimates.select(F.inline(rows))
 
 
 def approx_distinct_by(df: DataFrame, key: str, column: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null ``column`` values per ``key`` from mergeable HLL sketches."""
-    return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(_q(column)).cast("string"), lg_k)).cast("double").alias("_approx"))
+    return df.groupBy(key).agg(_approx_distinct(column, lg_k).alias("_approx"))

@@ -164,11 +164,12 @@ def attribute_vocabulary(rules: DataFrame, output_attributes: Sequence[str] = CL
 def missing_attributes(rules: DataFrame) -> DataFrame:
     """Per category, the vocabulary attributes its layout does not name: event_category, attribute.
 
-    The set of all categories is a scalar subquery over the (small) layout
-    table, so no join pairs every category with every attribute.
+    Categories whose rules use no slot lack every attribute. Pairs are made from
+    the rule table alone, which is small; the set of all categories is a scalar
+    subquery over it.
     """
     layouts = category_layouts(rules)
-    all_categories = layouts.select(F.array_sort(F.collect_set(CATEGORY))).scalar()
+    all_categories = normalise_rules(rules).select(F.array_sort(F.collect_set(CATEGORY))).scalar()
     return (
         layouts.groupBy("attribute").agg(F.collect_set(CATEGORY).alias("_having"))
         .select(F.explode(F.array_except(all_categories, F.col("_having"))).alias(CATEGORY), "attribute")

@@ -60,7 +60,7 @@ def _clean_feed(spark: SparkSession, tables_dir: str, feed: str, layout: CleanLa
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     rule_rows = check_rules(rules)
-    clean = clean_events(folder.read(feed, spread_input=True), rules, layout, keep=keep, validate=False,
+    clean = clean_events(folder.read(feed), rules, layout, keep=keep, validate=False,
                          rule_rows=rule_rows)
     if lake_root is None:
         return clean

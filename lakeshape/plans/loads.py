@@ -46,17 +46,17 @@ def clean_composite_by_category(spark: SparkSession, tables_dir: str, target: st
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    clean = clean_events(folder.read("composite_events", spread_input=True), rules, LEGACY_LAYOUT, validate=False, rule_rows=n)
+    clean = clean_events(folder.read("composite_events"), rules, LEGACY_LAYOUT, validate=False, rule_rows=n)
     target = target or work_folder(spark, "clean_composite_by_category")
     write_table(clean, target, "parquet", mode=mode, partition_by=[CATEGORY])
-    return spark.read.parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
+    return spark.read.schema(clean.schema).parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
 
 
 def latest_landing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each file's latest landing, cleaned, with source_file and landed_at."""
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    latest = L.keep_latest_landing(folder.read("composite_events", spread_input=True))
+    latest = L.keep_latest_landing(folder.read("composite_events"))
     return clean_events(latest, rules, LEGACY_LAYOUT, keep=("source_file", "landed_at"), validate=False, rule_rows=n)
 
 
@@ -71,7 +71,7 @@ def merge_reloaded_files(spark: SparkSession, tables_dir: str, target: str | Non
     if target is None:
         return current
     write_dynamic(current, target, ["source_file"])
-    return spark.read.parquet(target).select(*[F.col(f"`{c}`") for c in current.columns])
+    return spark.read.schema(current.schema).parquet(target).select(*[F.col(f"`{c}`") for c in current.columns])
 
 
 def _pending_files(latest: DataFrame, log: DataFrame, dataset: str) -> DataFrame:
@@ -119,7 +119,7 @@ def clean_new_files(spark: SparkSession, tables_dir: str, clean_target: str | No
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
-    events = folder.read("composite_events", spread_input=True)
+    events = folder.read("composite_events")
     log = _read_log(spark, folder.read("load_log"), log_target)
     pending = _pending_files(L.latest_landings(events), log, COMPOSITE_DATASET)
     clean = clean_events(_rows_of(events, pending), rules, LEGACY_LAYOUT, keep=("source_file",),
@@ -179,14 +179,14 @@ def apply_rule_draft(spark: SparkSession, tables_dir: str, draft_id: int = 1009,
     folder = TableFolder(spark, tables_dir)
     proposed = _draft_rules(spark, tables_dir, draft_id)
     n = check_rules(proposed)
-    clean = clean_events(folder.read("composite_events", spread_input=True), proposed, LEGACY_LAYOUT, validate=False, rule_rows=n)
+    clean = clean_events(folder.read("composite_events"), proposed, LEGACY_LAYOUT, validate=False, rule_rows=n)
     if target is None:
         return clean
     changed = [r[CATEGORY] for r in changed_categories(folder.read("event_rules"), proposed).collect()
                if r[CATEGORY] is not None]
     if changed:
         write_dynamic(clean.where(F.col(CATEGORY).isin(changed)), target, [CATEGORY])
-    return spark.read.parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
+    return spark.read.schema(clean.schema).parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
 
 
 _LATEST = ("(SELECT e.* FROM composite_events e JOIN (SELECT source_file, max(landed_at) AS m FROM composite_events "

@@ -18,7 +18,7 @@ def _reshaped(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
     n = check_rules(rules)
-    return reshape(folder.read("composite_events", spread_input=True), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
+    return reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def member_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(CATEGORY).cast("bigint").alias("categories"),
     )
     previous = F.lag("day").over(Window.partitionBy("id").orderBy("day"))
-    return per_day.select("id", "day", "events", "categories", (F.col("day") - previous).cast("int").alias("gap"))
+    return per_day.select("id", "day", "events", "categories", (F.col("day").cast("int") - previous.cast("int")).alias("gap"))
 
 
 _SHAPED = f"WITH rules AS ({rules_cte()}), shaped AS ({reshape_select('composite_events')})"
@@ -108,5 +108,5 @@ MEMBER_DAY_ACTIVITY_SQL = f"""{_SHAPED},
 d AS (SELECT id, {sql_smallint('"Days"')} AS day, event_category FROM shaped),
 g AS (SELECT id, day, count(*) AS events, count(DISTINCT event_category) AS categories
       FROM d WHERE id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2)
-SELECT id, day, events, categories, (day - lag(day) OVER (PARTITION BY id ORDER BY day))::INT AS gap FROM g
+SELECT id, day, events, categories, day::INT - lag(day::INT) OVER (PARTITION BY id ORDER BY day) AS gap FROM g
 """

@@ -100,7 +100,7 @@ MISSING_ATTRIBUTES_SQL = f"""
 WITH rules AS ({rules_cte()}),
 s AS (SELECT event_category, unnest([{_SLOTS}]) AS attribute FROM rules),
 used AS (SELECT DISTINCT event_category, attribute FROM s WHERE attribute IS NOT NULL),
-cats AS (SELECT DISTINCT event_category FROM used),
+cats AS (SELECT DISTINCT event_category FROM rules WHERE event_category IS NOT NULL),
 vocab AS (SELECT DISTINCT attribute FROM used)
 SELECT c.event_category, v.attribute FROM cats c, vocab v
 WHERE NOT EXISTS (SELECT 1 FROM used u WHERE u.event_category = c.event_category AND u.attribute = v.attribute)

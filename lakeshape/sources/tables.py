@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeshape.operators.partitions import spread
 from lakeshape.schema import LANDING_SCHEMA
 
 # Landing feeds are read with a fixed schema: every event column is text, as a
@@ -23,21 +22,11 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str, schema: T.StructType | None = None, spread_input: bool = False) -> DataFrame:
-        """Read a table; landing feeds get their all-text schema.
-
-        ``spread_input`` is for CPU-heavy narrow jobs (reshape, casts, text
-        parsing): an input that scans as fewer partitions than there are
-        cores is spread over all of them (see ``operators.partitions.spread``).
-        """
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read a table; landing feeds get their all-text schema."""
         if schema is None and name in LANDING_TABLES:
             schema = LANDING_SCHEMA
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        return spread(df) if spread_input else df
-
-
-def tables(spark: SparkSession, root: str) -> TableFolder:
-    return TableFolder(spark, root)
+        return reader.parquet(self.path(name))
