@@ -153,7 +153,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             judged = [judge((text or "").encode()) for text in batch.column(at).to_pylist()]
             columns = batch.columns
             columns[at] = _records(judged, ["text"])[0]

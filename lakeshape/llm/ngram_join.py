@@ -37,6 +37,8 @@ BLOCK = 1000
 
 #: Counters of the frequency table, and how many are summed together.
 COUNTERS, CHUNK = 1 << 22, 1 << 12
+#: Bytes of words whose hashes a task remembers; with their dictionary they take about twenty times that.
+REMEMBERED = 3 << 20
 #: N-grams counted more often than this times the mean are frequent; the classes that hold one are dealt into so many parts.
 FREQUENT, PARTS = 100, 64
 #: Classes that share an n-gram are paired one by one up to so many.
@@ -48,7 +50,7 @@ PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 
 @lru_cache(maxsize=1)
 def word_hashes() -> WordCache:
-    return WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words))
+    return WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words), REMEMBERED)
 
 
 def ngram_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:

@@ -150,7 +150,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = GOOD_SCORE)
     model, at = train(docs, labels), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             scores = score_texts(model, [(text or "").encode() for text in batch.column(at).to_pylist()])
             yield batch.filter(pa.array(scores >= threshold))
 

@@ -28,11 +28,11 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about ``limit`` bytes of text, however the lengths vary."""
     for batch in batches:
         start, held = 0, 0
-        for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        for i, n in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
             if i > start and held + n > limit:
                 yield batch.slice(start, i - start)
                 start, held = i, 0

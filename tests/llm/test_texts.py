@@ -159,3 +159,16 @@ def test_quality_on_held_out_rows(spark, sf001):
     scored = quality_classifier.document_quality(spark, sf001).where("held_out").toPandas()
     both = scored.merge(spark.read.parquet(f"{sf001}/labels.parquet").toPandas(), on="doc_id")
     assert (both.predicted == both.quality).mean() > 0.95
+
+
+def test_pipeline_filters_keep_columns_and_bear_odd_rows(docs, rows, spark):
+    good = "The river runs under the old stone bridge today."
+    labelled = [(i, f"{good} It was day {i} of the year.", 1) for i in range(0, 40, 2)] + [(i, f"BUY $$$ | {i} | now !!!", 0) for i in range(1, 40, 2)]
+    texts = spark.createDataFrame([(i, t, "x") for i, t, _ in labelled] + [(90, None, None), (None, "", None)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in labelled] + [(None, 1), (3, None)], "doc_id long, quality int")
+    kept = quality_classifier.keep_good(texts, labels)
+    assert kept.columns == texts.columns and {r.doc_id for r in kept.collect()} == set(range(0, 40, 2))
+    cleaned = line_quality.clean_lines(docs)
+    assert cleaned.schema == docs.schema
+    expected = {i: judged.text for i, t in rows if (judged := line_quality.judge((t or "").encode())).kept}
+    assert {r.doc_id: r.text for r in cleaned.collect()} == expected
