@@ -96,9 +96,11 @@ def clean_holdout(spark: SparkSession, tables_dir: str, lake_root: str | None =
                        dataset="clean/holdout", mode=mode)
 
 
-def clean_composite_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the composite feed keeping the four money columns exact as decimal(18,2)."""
-    return _clean_feed(spark, tables_dir, "composite_events", DECIMAL_LAYOUT)
+def clean_composite_decimal(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                            mode: str = "errorifexists") -> DataFrame:
+    """Clean the composite feed keeping the four money columns exact as decimal(18,2) (into clean/composite)."""
+    return _clean_feed(spark, tables_dir, "composite_events", DECIMAL_LAYOUT, lake_root=lake_root,
+                       dataset="clean/composite", mode=mode)
 
 
 # Reference SQL (DuckDB, tables as views) for the clean rows of each feed.

@@ -1,15 +1,14 @@
 """Jobs that write the clean zone: partitioned tables, upserts of re-landed files,
 incremental loads with a load log, and adopting a new rule table.
 
-Every writer uses plain Spark writes. Replacing part of a table relies on
-dynamic partition overwrite, so only the partitions a run produces are
-rewritten and all others stay untouched.
+Every writer uses plain Spark writes. A run replaces whole partitions, those
+that no longer have rows included, and leaves all others untouched, so it can be
+repeated after a failure at any point.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators import landings as L
@@ -18,7 +17,7 @@ from lakeshape.operators.rules import CATEGORY, DESCRIPTION, InvalidRulesError,
 from lakeshape.plans.cleaning import clean_events
 from lakeshape.plans.reference_sql import clean_sql
 from lakeshape.schema import LEGACY_LAYOUT
-from lakeshape.sources.files import write_table
+from lakeshape.sources.files import read_back, read_if_written, replace_partitions, write_table
 from lakeshape.sources.storage import work_folder
 from lakeshape.sources.tables import TableFolder
 
@@ -30,12 +29,6 @@ def _rules(folder: TableFolder) -> tuple[DataFrame, int]:
     return rules, check_rules(rules)
 
 
-def write_dynamic(df: DataFrame, target: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
-
-
 def clean_composite_by_category(spark: SparkSession, tables_dir: str, target: str | None = None,
                                 mode: str = "errorifexists") -> DataFrame:
     """Write the clean composite table partitioned by event_category and read it back.
@@ -49,7 +42,7 @@ def clean_composite_by_category(spark: SparkSession, tables_dir: str, target: st
     clean = clean_events(folder.read("composite_events"), rules, LEGACY_LAYOUT, validate=False, rule_rows=n)
     target = target or work_folder(spark, "clean_composite_by_category")
     write_table(clean, target, "parquet", mode=mode, partition_by=[CATEGORY])
-    return spark.read.schema(clean.schema).parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
+    return read_back(spark, target, clean.schema)
 
 
 def latest_landing_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,14 +57,16 @@ def merge_reloaded_files(spark: SparkSession, tables_dir: str, target: str | Non
     """Clean table kept current under re-sent files: a file's latest landing replaces its rows.
 
     With ``target`` the rows are upserted by source_file: the table is
-    partitioned by file and each run rewrites only the files it carries. The
-    result is the target read back; without a target, the current rows.
+    partitioned by file and each run replaces the files of the feed, also when
+    a file's latest landing has no clean row. The result is the target read
+    back; without a target, the current rows.
     """
     current = latest_landing_clean(spark, tables_dir)
     if target is None:
         return current
-    write_dynamic(current, target, ["source_file"])
-    return spark.read.schema(current.schema).parquet(target).select(*[F.col(f"`{c}`") for c in current.columns])
+    files = TableFolder(spark, tables_dir).read("composite_events").select("source_file").distinct()
+    replace_partitions(current, target, "source_file", files)
+    return read_back(spark, target, current.schema)
 
 
 def _pending_files(latest: DataFrame, log: DataFrame, dataset: str) -> DataFrame:
@@ -82,7 +77,7 @@ def _pending_files(latest: DataFrame, log: DataFrame, dataset: str) -> DataFrame
         .where(F.col("loaded_at") >= F.col("landed_at"))
         .select("source_file").distinct()
     )
-    return latest.join(done, "source_file", "left_anti")
+    return latest.where("source_file is not null").join(done, "source_file", "left_anti")
 
 
 def _rows_of(events: DataFrame, files: DataFrame) -> DataFrame:
@@ -91,55 +86,46 @@ def _rows_of(events: DataFrame, files: DataFrame) -> DataFrame:
                       "left_semi")
 
 
-def _read_log(spark: SparkSession, base: DataFrame, log_target: str | None) -> DataFrame:
-    if log_target is None:
-        return base
-    try:
-        appended = spark.read.parquet(log_target).select(*base.columns)
-    except AnalysisException as exc:
-        # Before the first run the appended log does not exist yet.
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return base
-    return base.unionByName(appended)
-
-
 def clean_new_files(spark: SparkSession, tables_dir: str, clean_target: str | None = None,
                     log_target: str | None = None) -> DataFrame:
     """Incremental load: clean only files whose latest landing has no successful load yet.
 
     The load log is the given table plus the rows earlier runs wrote to
-    ``log_target``. With targets, the run writes its clean rows to
-    ``clean_target`` and one 'ok' log row per processed file, both under a
-    batch key derived from the set of pending (file, landing) pairs, and
-    returns exactly the rows it wrote. Both writes replace only that batch's
-    partition, so a run repeated after a failure at any point rewrites the
-    same batch instead of adding rows twice; a run right after a successful
-    one finds nothing to do.
+    ``log_target``. With targets, the run first stores the list of files it
+    will load, then writes their clean rows to ``clean_target``, partitioned by
+    source_file, and last adds one 'ok' log row per file. It returns the rows
+    it wrote. If it stops before the log is written, the next run loads these
+    files again and replaces their partitions, whatever has landed since; a run
+    right after a successful one finds nothing to do.
     """
     folder = TableFolder(spark, tables_dir)
     rules, n = _rules(folder)
     events = folder.read("composite_events")
-    log = _read_log(spark, folder.read("load_log"), log_target)
+    log = folder.read("load_log")
+    if log_target is not None:
+        log = log.unionByName(read_if_written(spark, log_target, log.schema))
     pending = _pending_files(L.latest_landings(events), log, COMPOSITE_DATASET)
+    if clean_target is not None and log_target is not None:
+        plan = work_folder(spark, "pending-files")
+        write_table(pending, plan, "parquet")
+        pending = read_back(spark, plan, pending.schema)
     clean = clean_events(_rows_of(events, pending), rules, LEGACY_LAYOUT, keep=("source_file",),
                          validate=False, rule_rows=n)
     if clean_target is None or log_target is None:
         return clean
-    key = pending.agg(F.xxhash64(F.array_sort(F.collect_list(
-        F.concat_ws("|", "source_file", F.col("landed_at").cast("string")))))).first()[0]
-    if key is None or pending.isEmpty():
+    if pending.isEmpty():
         return clean.limit(0)
-    write_dynamic(clean.withColumn("load_batch", F.lit(key)), clean_target, ["load_batch"])
-    written = spark.read.parquet(clean_target).where(F.col("load_batch") == key).drop("load_batch")
-    base_id = log.select(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
-    entries = pending.select(
-        (F.lit(base_id) + F.row_number().over(Window.orderBy("source_file"))).cast("bigint").alias("batch_id"),
+    files = pending.select("source_file")
+    replace_partitions(clean, clean_target, "source_file", files)
+    last_id = log.select(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+    entries = files.select(
+        (F.lit(last_id + 1) + F.monotonically_increasing_id()).cast("bigint").alias("batch_id"),
         "source_file", F.lit(COMPOSITE_DATASET).alias("dataset_name"),
-        F.localtimestamp().alias("loaded_at"), F.lit("ok").alias("status"), F.lit(key).alias("load_batch"),
+        F.localtimestamp().alias("loaded_at"), F.lit("ok").alias("status"),
     )
-    write_dynamic(entries, log_target, ["load_batch"])
-    return written
+    write_table(entries, log_target, "parquet", mode="append")
+    written = read_back(spark, clean_target, clean.schema)
+    return join_small(written, files, "source_file", "left_semi").select(*clean.columns)
 
 
 def _draft_rules(spark: SparkSession, tables_dir: str, draft_id: int) -> DataFrame:
@@ -182,11 +168,11 @@ def apply_rule_draft(spark: SparkSession, tables_dir: str, draft_id: int = 1009,
     clean = clean_events(folder.read("composite_events"), proposed, LEGACY_LAYOUT, validate=False, rule_rows=n)
     if target is None:
         return clean
-    changed = [r[CATEGORY] for r in changed_categories(folder.read("event_rules"), proposed).collect()
-               if r[CATEGORY] is not None]
-    if changed:
-        write_dynamic(clean.where(F.col(CATEGORY).isin(changed)), target, [CATEGORY])
-    return spark.read.schema(clean.schema).parquet(target).select(*[F.col(f"`{c}`") for c in clean.columns])
+    changed = changed_categories(folder.read("event_rules"), proposed).where(F.col(CATEGORY).isNotNull())
+    names = [r[CATEGORY] for r in changed.collect()]
+    if names:
+        replace_partitions(clean.where(F.col(CATEGORY).isin(names)), target, CATEGORY, changed)
+    return read_back(spark, target, clean.schema)
 
 
 _LATEST = ("(SELECT e.* FROM composite_events e JOIN (SELECT source_file, max(landed_at) AS m FROM composite_events "

@@ -68,15 +68,17 @@ def text_lines(files: DataFrame, name_col: str, content_col: str, header: Column
     )
 
 
-def _records(files: DataFrame, name_col: str, content_col: str, sep: str) -> DataFrame:
-    """Non-blank records after the header, each with its file's header names and raw fields.
+def _records(files: DataFrame, name_col: str, content_col: str, sep: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Non-blank records after the header, each with its raw fields and what its file's header says.
 
-    The header is parsed once per file and carried along with its lines, so
-    no join brings it back.
+    The header is parsed once per file. Its number of fields and the places of
+    ``columns`` in it (0: absent) go along with the lines, so no join brings them back.
     """
     first = F.regexp_replace(F.substring_index(_strip_text(F.col(content_col)), "\n", 1), "\r$", "")
-    header = F.transform(split_fields(first, sep), lambda f: _unquoted(f))
-    lines = text_lines(files, name_col, content_col, header).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    named = files.withColumn("_names", F.transform(split_fields(first, sep), lambda f: _unquoted(f)))
+    places = [F.array_position("_names", c).cast("smallint") for c in columns]
+    header = F.struct(F.size("_names").alias("size"), F.array(*places).alias("places"))
+    lines = text_lines(named, name_col, content_col, header).where((F.col("line_no") > 1) & (F.col("line") != ""))
     # A file is one row, so one task splits it into lines; the lines are then
     # hash-spread by (file, line), so tokenising a file that holds a large share of all
     # records is spread over every task instead of staying on one.
@@ -90,52 +92,70 @@ def parse_delimited(files: DataFrame, name_col: str = "source_file", content_col
 
     Columns are taken by header name (absent names give null); each record
     whose field count differs from its file's header is dropped. Output:
-    ``columns`` then ``file_col`` with the file name. One pass, no shuffle.
+    ``columns`` then ``file_col`` with the file name.
     """
     good = (
-        _records(files, name_col, content_col, sep)
-        .where(F.size("_fields") == F.size("_header"))
+        _records(files, name_col, content_col, sep, columns)
+        .where(F.size("_fields") == F.col("_header.size"))
         .select("_file", "_header", F.transform("_fields", lambda f: _unquoted(f)).alias("_values"))
     )
 
-    def column(name: str) -> Column:
-        pos = F.array_position(F.col("_header"), name).cast("int")
+    def column(i: int, name: str) -> Column:
+        pos = F.col("_header.places")[i].cast("int")
         return F.when(pos > 0, F.element_at(F.col("_values"), pos)).alias(name)
 
-    return good.select(*[column(c) for c in columns], F.col("_file").alias(file_col))
+    return good.select(*[column(i, c) for i, c in enumerate(columns)], F.col("_file").alias(file_col))
 
 
 def malformed_records(files: DataFrame, name_col: str = "source_file", content_col: str = "content",
                       sep: str = ",") -> DataFrame:
     """Non-blank records whose field count differs from the header's:
     source_file, line_no, fields, record (the line without its line end)."""
-    return _records(files, name_col, content_col, sep).where(F.size("_fields") != F.size("_header")).select(
+    return _records(files, name_col, content_col, sep).where(F.size("_fields") != F.col("_header.size")).select(
         F.col("_file").alias("source_file"), "line_no", F.size("_fields").cast("int").alias("fields"),
         F.col("line").alias("record"),
     )
 
 
-def read_delimited_files(spark: SparkSession, path: str | list[str], columns: Sequence[str] = EVENT_COLUMNS,
-                         sep: str = ",", file_col: str | None = "source_file", **options) -> DataFrame:
-    """Read delimited files with a header into all-text ``columns``, dropping malformed records.
+def read_delimited_files(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None,
+                         sep: str = ",", file_col: str | None = "source_file", schema: T.StructType | None = None,
+                         **options) -> DataFrame:
+    """Read delimited files with a header, dropping malformed records.
+
+    Columns are taken by header name: ``columns``, else those of ``schema``, else
+    all; a name that the header lacks gives null. They are text unless ``schema``
+    has another type, and a record whose field does not fit its type is malformed.
+    The files of one dataset share a header; one that differs fails the read.
 
-    The schema is fixed (no inference) and checked against each file's header.
     Column pruning is off for the parser, so a record with a wrong field count
-    is dropped whatever columns a later step reads. Quotes are escaped by
-    doubling them, as RFC 4180 says; an empty field, quoted or not, is null.
-    ``file_col`` adds the name of each row's file.
+    is dropped whatever columns a later step reads. Records end with their line,
+    so large files are read by many tasks; ``multiLine="true"`` allows line ends
+    in quoted fields, at one task a file. Quotes are escaped by doubling them, as
+    RFC 4180 says; an empty field, quoted or not, is null. ``file_col`` adds the
+    name of each row's file.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     opts = {
         "header": "true", "sep": sep, "mode": "DROPMALFORMED", "columnPruning": "false",
-        "escape": '"', "quote": '"', "multiLine": "true", "enforceSchema": "false",
+        "escape": '"', "quote": '"', "enforceSchema": "false",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         **options,
     }
-    df = spark.read.options(**opts).schema(schema).csv(path)
-    cols = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in columns]
+    # Without partition discovery the columns are those of the header alone.
+    header = spark.read.options(**{**opts, "recursiveFileLookup": "true"}).csv(path).columns
+    types = {f.name: f.dataType for f in schema or ()}
+    df = spark.read.options(**opts).schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])).csv(path)
+    wanted = list(columns or types or header)
+
+    def column(name: str) -> Column:
+        kind = types.get(name, T.StringType())
+        if name not in header:
+            return F.lit(None).cast(kind).alias(name)
+        value = F.col(f"`{name}`")
+        return (F.when(value != "", value) if kind == T.StringType() else value).alias(name)
+
+    cols = [column(c) for c in wanted]
     # Partition columns discovered from folder names (name=value) are kept.
-    cols += [F.col(f"`{c}`") for c in df.columns if c not in columns]
+    cols += [F.col(f"`{c}`") for c in df.columns if c not in header and c not in wanted]
     if file_col:
         cols.append(F.col("_metadata.file_name").alias(file_col))
     return df.select(*cols)

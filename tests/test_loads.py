@@ -1,10 +1,14 @@
 """Write jobs: partitioned clean table, upsert of re-landed files, incremental loads,
 rule drafts."""
 
+import datetime
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from conftest import assert_same_rows, duck
 from lakeshape.operators.rules import InvalidRulesError
@@ -135,3 +139,66 @@ def test_clean_all_landing_is_the_three_feeds(spark, sf001):
     assert_same_rows(both.where("feed = 'workbook'").drop("feed"),
                      ingest.clean_landing_workbooks(spark, sf001).toPandas())
     assert both.where("feed NOT IN ('table', 'csv', 'workbook')").count() == 0
+
+
+def write_tables(source, folder, **changes):
+    """Copy the tables that the write jobs read, with the rows that ``changes`` makes of some."""
+    os.makedirs(folder)
+    for name in ["composite_events", "event_rules", "rule_drafts", "load_log"]:
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        rows = changes[name](table.to_pylist()) if name in changes else table.to_pylist()
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def landed(files):
+    """A change that deals the first matched events to ``files``: name -> (day of landing, description or None)."""
+    def change(rows):
+        rows = [r for r in rows if r["event_descr"] and r["id"]][:60]
+        return [{**r, "source_file": name, "landed_at": datetime.datetime(2026, 1, day), "event_descr": text or r["event_descr"]}
+                for name, (day, text) in files.items() for r in rows]
+    return change
+
+
+def test_merge_empties_a_file_whose_latest_landing_has_no_matches(spark, sf0001, scratch_dir):
+    target = os.path.join(scratch_dir, "merged")
+    before = write_tables(sf0001, f"{scratch_dir}/1", composite_events=landed({"a:1.csv": (1, None), "b.csv": (1, None)}))
+    assert {r[0] for r in loads.merge_reloaded_files(spark, before, target).select("source_file").distinct().collect()} == {"a:1.csv", "b.csv"}
+    after = write_tables(sf0001, f"{scratch_dir}/2", composite_events=landed({"a:1.csv": (9, "no such event"), "b.csv": (1, None)}))
+    merged = loads.merge_reloaded_files(spark, after, target)
+    assert {r[0] for r in merged.select("source_file").distinct().collect()} == {"b.csv"}
+    assert_same_rows(merged, loads.merge_reloaded_files(spark, after).toPandas())
+
+
+def test_draft_that_renames_a_category_to_digits(spark, sf0001, scratch_dir):
+    rules = pq.read_table(os.path.join(sf0001, "event_rules.parquet")).to_pylist()
+    renamed = [{**r, "event_category": "007" if r["event_category"].lower() == "contact" else r["event_category"]} for r in rules]
+    tables = write_tables(sf0001, f"{scratch_dir}/1", rule_drafts=lambda _: [{**r, "draft_id": 1, "row_no": i} for i, r in enumerate(renamed, 1)])
+    target = os.path.join(scratch_dir, "clean")
+    loads.clean_composite_by_category(spark, tables, target=target)
+    adopted = loads.apply_rule_draft(spark, tables, 1, target)
+    categories = {r[0] for r in adopted.select("event_category").distinct().collect()}
+    assert "007" in categories and "contact" not in categories
+    assert_same_rows(adopted, loads.apply_rule_draft(spark, tables, 1).toPandas())
+
+
+def test_new_file_after_a_lost_log_write(spark, sf0001, scratch_dir):
+    target, no_log = os.path.join(scratch_dir, "clean"), lambda _: []
+    one = write_tables(sf0001, f"{scratch_dir}/1", composite_events=landed({"a.csv": (1, None)}), load_log=no_log)
+    two = write_tables(sf0001, f"{scratch_dir}/2", composite_events=landed({"a.csv": (1, None), "b.csv": (2, None)}), load_log=no_log)
+    loads.clean_new_files(spark, one, target, os.path.join(scratch_dir, "lost"))
+    written = loads.clean_new_files(spark, two, target, os.path.join(scratch_dir, "log"))
+    expected = loads.clean_new_files(spark, two).toPandas()
+    assert_same_rows(written, expected)
+    assert spark.read.parquet(target).count() == len(expected) > 0
+
+
+def test_clean_jobs_write_their_dataset(spark, sf0001, scratch_dir):
+    from lakeshape.plans import ingest
+    for job in [cleaning.clean_composite_decimal, ingest.clean_landing_csv, ingest.clean_landing_workbooks]:
+        root = os.path.join(scratch_dir, job.__name__)
+        expected = job(spark, sf0001).toPandas()
+        assert_same_rows(job(spark, sf0001, lake_root=root), expected)
+        with pytest.raises(AnalysisException):
+            job(spark, sf0001, lake_root=root)
+        assert job(spark, sf0001, lake_root=root, mode="overwrite").count() == len(expected)

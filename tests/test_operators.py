@@ -291,3 +291,29 @@ def test_tsv_files_read_like_csv(spark, scratch_dir):
         f.write('id\tevent_descr\tnote\nm1\t"a\tb ""q"""\t\nm2\tview\nm3\tclick\t z \n')
     df = read_table(spark, path, columns=["id", "event_descr", "note"])
     assert sorted(tuple(r) for r in df.collect()) == [("m1", 'a\tb "q"', None), ("m3", "click", " z ")]
+
+
+def test_delimited_files_by_header_name_and_type(spark, scratch_dir):
+    from lakeshape.sources.files import read_table
+    path = os.path.join(scratch_dir, "typed.csv")
+    with open(path, "w") as f:
+        f.write("note,own,n\nx,y,1\n,z,2\nw,v,many\n")
+    assert read_table(spark, path).columns == ["note", "own", "n"]
+    by_name = read_table(spark, path, columns=["n", "note", "absent"])
+    assert sorted(map(tuple, by_name.collect()), key=str) == [("1", "x", None), ("2", None, None), ("many", "w", None)]
+    typed = read_table(spark, path, schema=T.StructType([T.StructField("n", T.IntegerType()), T.StructField("note", T.StringType())]))
+    assert dict(typed.dtypes) == {"n": "int", "note": "string"}
+    assert sorted(map(tuple, typed.collect())) == [(1, "x"), (2, None)]
+
+
+def test_one_large_delimited_file_is_read_by_many_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "large.csv")
+    with open(path, "w") as f:
+        f.write("a,b\n" + "".join(f"{i},text\n" for i in range(20000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        df = read_delimited_files(spark, path, file_col=None)
+        assert df.rdd.getNumPartitions() > 4 and df.distinct().count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
