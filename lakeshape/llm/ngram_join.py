@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -37,8 +36,8 @@ BLOCK = 1000
 
 #: Counters of the frequency table, and how many are summed together.
 COUNTERS, CHUNK = 1 << 22, 1 << 12
-#: Bytes of words whose hashes a task remembers; with their dictionary they take about twenty times that.
-REMEMBERED = 3 << 20
+#: Bytes of words whose hashes a task remembers, which take about twenty times that, and of texts that it splits into words at once.
+REMEMBERED, SPLIT = 3 << 20, 2 << 20
 #: N-grams counted more often than this times the mean are frequent; the classes that hold one are dealt into so many parts.
 FREQUENT, PARTS = 100, 64
 #: Classes that share an n-gram are paired one by one up to so many.
@@ -48,18 +47,18 @@ PAIR, LINK, PART = range(3)
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
 
-@lru_cache(maxsize=1)
 def word_hashes() -> WordCache:
+    """Hashes of words, for one task."""
     return WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words), REMEMBERED)
 
 
-def ngram_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:
+def ngram_sets(texts: list[bytes], size: int, hashes: WordCache) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's word n-grams.
 
     Letters A to Z count as lower case; words are runs without ASCII white space. A text with fewer words has its whole
     sequence as the only member, one without words none.
     """
-    hashes, split = word_hashes(), [text.lower().split() for text in texts]
+    split = [text.lower().split() for text in texts]
     hashes.learn(split)
     sets = []
     for words in split:
@@ -87,10 +86,10 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How often n-grams occur in all documents, by the low bits of their hashes; of fixed size, whatever the input."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in slices(batches):
-            sets = ngram_sets(batch.column("text").to_pylist(), size)
-            counts += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS).astype(np.uint32)
+        counts, hashes = np.zeros(COUNTERS, np.uint32), word_hashes()
+        for batch in slices(batches, limit=SPLIT):
+            for members in ngram_sets(batch.column("text").to_pylist(), size, hashes):
+                np.add.at(counts, (members % np.uint64(COUNTERS)).astype(np.int64), 1)
         chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in counts.reshape(-1, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "counts"])
 
@@ -124,15 +123,16 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = known.value
-        often = FREQUENT * (1 + counts.mean())
-        for batch in slices(batches):
-            sets = ngram_sets(batch.column("text").to_pylist(), size)
+        often, hashes = FREQUENT * (1 + counts.mean()), word_hashes()
+        seen: set[int] = set()
+        for batch in slices(batches, limit=SPLIT):
+            sets = ngram_sets(batch.column("text").to_pylist(), size, hashes)
+            classes = [signature(members) if len(members) else None for members in sets]
             prefixes, frequent = [], []
-            seen: set[bytes] = set()
-            for members in sets:
-                if members.tobytes() in seen:  # copies within a batch need no prefix of their own
+            for members, known_as in zip(sets, classes):
+                if known_as in seen:  # copies within a task need no prefix of their own
                     members = members[:0]
-                seen.add(members.tobytes())
+                seen.add(known_as)
                 times = counts[members % np.uint64(COUNTERS)]
                 first = np.lexsort((members, times))[: prefix_length(len(members), percent, shared_members(len(members)))]
                 rare = np.count_nonzero(times[first] < often)
@@ -141,7 +141,7 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                    pa.array([signature(s) if len(s) else None for s in sets], pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(classes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
                     pa.array(frequent, pa.list_(pa.int64())), pa.array([shared_members(len(s)) for s in sets], pa.int64()),
                 ],
                 ["doc_id", "n_shingles", "class", "prefix", "frequent", "need"],
@@ -204,8 +204,8 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     The rows of a pair of blocks arrive one after the other, so a task holds one pair at a time.
     """
 
-    def linked(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
-        sets = ngram_sets([zstandard.decompress(text) for _, _, text in rows], size)
+    def linked(rows: list[tuple[int, int, bytes]], hashes: WordCache) -> list[tuple[int, int]]:
+        sets = ngram_sets([zstandard.decompress(text) for _, _, text in rows], size, hashes)
         right = [i for i, members in enumerate(sets) if signature(members) == rows[i][1]]  # other texts may share an id
         if len(right) < 2:
             return []
@@ -214,8 +214,9 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("cluster", "i", "j", "side", "class", "text"))))
+        hashes = word_hashes()
         for _, pair in groupby(rows, key=itemgetter(0, 1, 2)):
-            if found := linked([row[3:] for row in pair]):
+            if found := linked([row[3:] for row in pair], hashes):
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
     keys = ["cluster", "i", "j"]
