@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.graphs import components, saved
-from lakeshape.llm.texts import WordCache, keyed_texts, read_documents, slices
+from lakeshape.llm.texts import keyed_texts, read_documents, slices
 
 WORDS = 4
 SIMILARITY_PERCENT = 85
@@ -36,8 +36,8 @@ BLOCK = 1000
 
 #: Counters of the frequency table, and how many are summed together.
 COUNTERS, CHUNK = 1 << 22, 1 << 12
-#: Bytes of words whose hashes a task remembers, which take about twenty times that, and of texts that it splits into words at once.
-REMEMBERED, SPLIT = 3 << 20, 2 << 20
+#: Bytes of texts that a task splits into words at once.
+SPLIT = 2 << 20
 #: N-grams counted more often than this times the mean are frequent; the classes that hold one are dealt into so many parts.
 FREQUENT, PARTS = 100, 64
 #: Classes that share an n-gram are paired one by one up to so many.
@@ -47,28 +47,23 @@ PAIR, LINK, PART = range(3)
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
 
-def word_hashes() -> WordCache:
-    """Hashes of words, for one task."""
-    return WordCache(lambda words: map(xxhash.xxh3_64_intdigest, words), REMEMBERED)
-
-
-def ngram_sets(texts: list[bytes], size: int, hashes: WordCache) -> list[np.ndarray]:
+def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's word n-grams.
 
     Letters A to Z count as lower case; words are runs without ASCII white space. A text with fewer words has its whole
     sequence as the only member, one without words none.
     """
-    split = [text.lower().split() for text in texts]
-    hashes.learn(split)
     sets = []
-    for words in split:
-        of = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    for text in texts:
+        words = text.lower().split()
+        of = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         n = min(size, len(words))
         grams = np.full(max(len(words) - size + 1, min(len(words), 1)), n, np.uint64)
         for place in range(n):
             grams += of[place : place + len(grams)] * PLACES[place]
         grams ^= grams >> np.uint64(31)
-        sets.append(np.unique(grams * PLACES[-1]))
+        grams = np.sort(grams * PLACES[-1])
+        sets.append(grams[np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)]])
     return sets
 
 
@@ -86,10 +81,10 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How often n-grams occur in all documents, by the low bits of their hashes; of fixed size, whatever the input."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, hashes = np.zeros(COUNTERS, np.uint32), word_hashes()
+        counts, one = np.zeros(COUNTERS, np.uint32), np.uint32(1)  # adding another type takes several times as long
         for batch in slices(batches, limit=SPLIT):
-            for members in ngram_sets(batch.column("text").to_pylist(), size, hashes):
-                np.add.at(counts, (members % np.uint64(COUNTERS)).astype(np.int64), 1)
+            for members in ngram_sets(batch.column("text").to_pylist(), size):
+                np.add.at(counts, (members % np.uint64(COUNTERS)).astype(np.int64), one)
         chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in counts.reshape(-1, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "counts"])
 
@@ -123,10 +118,10 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = known.value
-        often, hashes = FREQUENT * (1 + counts.mean()), word_hashes()
+        often = FREQUENT * (1 + counts.mean())
         seen: set[int] = set()
         for batch in slices(batches, limit=SPLIT):
-            sets = ngram_sets(batch.column("text").to_pylist(), size, hashes)
+            sets = ngram_sets(batch.column("text").to_pylist(), size)
             classes = [signature(members) if len(members) else None for members in sets]
             prefixes, frequent = [], []
             for members, known_as in zip(sets, classes):
@@ -204,8 +199,8 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     The rows of a pair of blocks arrive one after the other, so a task holds one pair at a time.
     """
 
-    def linked(rows: list[tuple[int, int, bytes]], hashes: WordCache) -> list[tuple[int, int]]:
-        sets = ngram_sets([zstandard.decompress(text) for _, _, text in rows], size, hashes)
+    def linked(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+        sets = ngram_sets([zstandard.decompress(text) for _, _, text in rows], size)
         right = [i for i, members in enumerate(sets) if signature(members) == rows[i][1]]  # other texts may share an id
         if len(right) < 2:
             return []
@@ -214,9 +209,8 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("cluster", "i", "j", "side", "class", "text"))))
-        hashes = word_hashes()
         for _, pair in groupby(rows, key=itemgetter(0, 1, 2)):
-            if found := linked([row[3:] for row in pair], hashes):
+            if found := linked([row[3:] for row in pair]):
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
     keys = ["cluster", "i", "j"]
