@@ -13,6 +13,9 @@ from lakeshape.llm import line_quality, ngram_join, packing, passages, quality_c
 from lakeshape.llm.graphs import saved
 from lakeshape.llm.texts import read_documents, tokenizer_file
 
+#: Documents are near-copies from this share of common word n-grams on, of so many words each.
+NEAR_COPY_PERCENT, NEAR_COPY_WORDS = 80, 5
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier scores low."""
@@ -26,7 +29,7 @@ def clean_by_line(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of every group of near-copies."""
-    groups = ngram_join.similar_groups(docs)
+    groups = ngram_join.similar_groups(docs, percent=NEAR_COPY_PERCENT, size=NEAR_COPY_WORDS)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 

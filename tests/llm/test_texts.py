@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lakeshape.llm import bpe_codec, license_scan, line_quality, ngram_join, packing, passages, quality_classifier, token_counts, vector_dedup
 from lakeshape.llm.chat_format import format_examples, read_back
 from lakeshape.llm.texts import load_tokenizer, tokenizer_file
@@ -172,3 +173,12 @@ def test_pipeline_filters_keep_columns_and_bear_odd_rows(docs, rows, spark):
     assert cleaned.schema == docs.schema
     expected = {i: judged.text for i, t in rows if (judged := line_quality.judge((t or "").encode())).kept}
     assert {r.doc_id: r.text for r in cleaned.collect()} == expected
+
+
+def test_pipeline_drops_near_copies_with_scattered_changes(spark):
+    words = [f"word{i}" for i in range(500)]
+    near = [f"new{i}" if i % 45 == 5 and i < 495 else word for i, word in enumerate(words)]
+    far = [f"other{i}" if i % 40 == 5 else word for i, word in enumerate(words)]
+    assert [sum(a != b for a, b in zip(words, copy)) for copy in (near, far)] == [11, 13]
+    texts = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, texts, "").collect()} == {0, 2}
