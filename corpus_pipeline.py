@@ -28,15 +28,29 @@ def clean_by_line(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of every group of near-copies."""
-    groups = ngram_join.similar_groups(docs, percent=NEAR_COPY_PERCENT, size=NEAR_COPY_WORDS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near-copies.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated. It is stored with them, so that it
+    stays the same however often they are read.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.similar_groups(rows, percent=NEAR_COPY_PERCENT, size=NEAR_COPY_WORDS, id_column="_row")
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that an earlier document, or the same one, already has."""
-    return passages.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages that an earlier document, or the same one, already has.
+
+    Documents without an id of their own, be it missing or shared, are told apart by their text and come last.
+    """
+    shared = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_shared")), "shared-ids")
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    own = F.when(F.col("doc_id").isNull() | F.col("_shared").isNotNull(), by_text).otherwise(F.col("doc_id"))
+    keyed = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").select(own.alias("doc_id"), F.col("doc_id").alias("_given_id"), *docs.drop("doc_id").columns)
+    left = passages.remove_repeats(keyed).withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

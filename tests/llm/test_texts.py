@@ -182,3 +182,22 @@ def test_pipeline_drops_near_copies_with_scattered_changes(spark):
     assert [sum(a != b for a, b in zip(words, copy)) for copy in (near, far)] == [11, 13]
     texts = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, texts, "").collect()} == {0, 2}
+
+
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abcde"}
+    rows = [(7, "a"), (7, "a"), (7, "b"), (None, "c"), (None, "c"), (None, "d"), (None, "e"), (9, "e"), (8, "e")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", 7), ("b", 7), ("c", None), ("d", None), ("e", 8)]
+
+
+def test_pipeline_cuts_passages_of_each_row_by_itself_whatever_the_ids(spark):
+    shared, *own = (" ".join(f"{name}{i}" for i in range(60)) for name in "sabcd")
+    rows = [(1, shared), (7, shared + own[0]), (7, own[1]), (None, own[2] + shared), (None, own[3])]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars int").repartition(2)
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert left.schema == docs.schema
+    expected = [(1, shared), (7, own[0]), (7, own[1]), (None, own[2]), (None, own[3])]
+    assert sorted((r.text, r.doc_id, r.n_chars) for r in left.collect()) == sorted((text, i, len(text)) for i, text in expected)
