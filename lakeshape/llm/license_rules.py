@@ -121,10 +121,13 @@ proprietary | proprietary | proprietary(?: software)?
 commercial | commercial | commercial(?: software)?
 """
 
+#: Verbs that grant a licence without the word itself.
+GRANTS = "released|distributed|available|published|provided"
+
 # The phrases a licence's name stands in, by falling strength: a machine-readable tag, a grant, a plain mention.
 PHRASES = (
     (0.95, "spdx license identifier (?:{name})"),
-    (0.9, "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of the )?(?:{name})(?: licen[cs]e)?"),
+    (0.9, f"(?:licen[cs]ed|{GRANTS}) under (?:the )?(?:terms of the )?(?:{{name}})(?: licen[cs]e)?"),
     (0.6, "(?:{name}) licen[cs]e"),
 )
 

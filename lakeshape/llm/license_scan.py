@@ -1,10 +1,10 @@
 """Licence scan: ordered signature rules over every text, with built-in SQL functions only.
 
 A text is reduced to its lower-case words. Only texts that speak of a licence
-are looked at closely, and of the rules only those whose keyword the text
-holds. Each find is an interval of the text with its rule's rank; a find that
-lies inside another one of better rank is dropped, so "lesser general public
-license" is not also reported as the general public one.
+or grant something are looked at closely, and of the rules only those whose
+keyword the text holds. Each find is an interval of the text with its rule's
+rank; a find that lies inside another one of better rank is dropped, so "lesser
+general public license" is not also reported as the general public one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.llm.license_rules import Rule, signature_rules
+from lakeshape.llm.license_rules import GRANTS, Rule, signature_rules
 from lakeshape.llm.texts import read_documents
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -28,6 +28,12 @@ def spaced(pattern: str) -> str:
     return f" {pattern} ".replace(" ", "  ")[1:-1]
 
 
+def may_name_licence(text: Column) -> Column:
+    """Whether any signature rule or base phrase can match: all hold a form of "licence" or grant something "under" it."""
+    grants = F.rlike(text, F.lit(f"(?:{GRANTS}){SEPARATORS}under{SEPARATORS}"))
+    return F.contains(text, F.lit("licen")) | (F.contains(text, F.lit("under")) & grants)
+
+
 def words_before(prefix: Column) -> Column:
     """Words in a part of such a text."""
     return ((F.length(prefix) - F.length(F.replace(prefix, F.lit(" "), F.lit("")))) / 2).cast("long")
@@ -79,7 +85,7 @@ def scan_licences(docs: DataFrame, rules: list[Rule] | None = None, id_column: s
         "doc_id",
         F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
         F.when(
-            F.contains("text", F.lit("licen")),
+            F.lit(True) if rules else may_name_licence(F.col("text")),
             F.concat(F.lit(" "), F.trim(F.regexp_replace("text", SEPARATORS, "  ")), F.lit(" ")),
         ).alias("words"),
     )

@@ -90,6 +90,16 @@ def test_better_licence_finds_suppress_those_inside(spark):
     assert [f.label for f in row.finds] == ["lgpl-2.1"]
 
 
+def licence_labels(spark, texts):
+    found = license_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.labels for r in sorted(found)]
+
+
+def test_licences_granted_without_the_word(spark):
+    texts = ["Released under the GPL", "Distributed\nunder the terms of the MPL 2.0.", "They were released under the bridge."]
+    assert licence_labels(spark, texts) == ["gpl", "mpl", ""]
+
+
 def test_passages_against_brute_force(docs, rows, empty):
     seen, expected = set(), {}
     for i, text in sorted(rows):
