@@ -6,7 +6,11 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """``pattern`` runs only over texts holding ``keyword``; of overlapping finds the lower ``rank`` wins."""
+    """``pattern`` runs only over texts holding ``keyword``; of overlapping finds the lower ``rank`` wins.
+
+    A keyword is a whole word, or with a ``*`` at its end the beginning of one. A space that may be missing is written
+    ``(?: )?`` in the pattern.
+    """
 
     rank: int
     label: str
@@ -18,7 +22,8 @@ class Rule(NamedTuple):
 # Label, keyword that every spelling holds, and the spellings as a regular expression over lower-case words. Within a
 # group, exact versions stand before the general name.
 LICENCES = """
-mit | mit | (?:mit|expat|mit x11|x11 mit)
+mit | mit | (?:mit x11|x11 mit|mit)
+mit | expat | expat
 mit-0 | mit | mit (?:0|no attribution)
 apache-2.0 | apache | apache(?: software)?(?: license)?(?: version)? (?:2 0|2)
 apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1
@@ -26,21 +31,22 @@ apache | apache | apache(?: software)?
 lgpl-3.0 | lesser | gnu lesser general public license(?: version)? (?:3|v3|3 0)
 lgpl-2.1 | lesser | gnu lesser general public license(?: version)? (?:2 1|v2 1)
 lgpl | lesser | (?:gnu )?lesser general public
-lgpl | lgpl | (?:gnu )?lgpl(?: ?v?[23](?: [01])?)?
+lgpl | lgpl* | (?:gnu )?lgpl(?:(?: )?v?[23](?: [01])?)?
 agpl-3.0 | affero | gnu affero general public license(?: version)? (?:3|v3|3 0)
 agpl | affero | (?:gnu )?affero general public
-agpl | agpl | (?:gnu )?agpl(?: ?v?3(?: 0)?)?
+agpl | agpl* | (?:gnu )?agpl(?:(?: )?v?3(?: 0)?)?
 gpl-3.0 | general | gnu general public license(?: version)? (?:3|v3|3 0)
 gpl-2.0 | general | gnu general public license(?: version)? (?:2|v2|2 0)
 gpl | general | (?:gnu )?general public
-gpl | gpl | (?:gnu )?gpl(?: ?v?[123](?: 0)?)?
+gpl | gpl* | (?:gnu )?gpl(?:(?: )?v?[123](?: 0)?)?
 gfdl | documentation | (?:gnu )?free documentation
 bsd-4-clause | bsd | (?:original|4 clause|four clause) bsd
 bsd-3-clause | bsd | (?:new|revised|modified|3 clause|three clause) bsd
 bsd-2-clause | bsd | (?:simplified|freebsd|2 clause|two clause) bsd
 bsd-3-clause | bsd | bsd (?:3|three) clause
 bsd-2-clause | bsd | bsd (?:2|two) clause
-0bsd | bsd | (?:zero clause bsd|0bsd|bsd zero clause)
+0bsd | bsd | (?:zero clause bsd|bsd zero clause)
+0bsd | 0bsd | 0bsd
 bsd | bsd | bsd(?: style)?
 isc | isc | isc
 mpl-2.0 | mozilla | mozilla public license(?: version)? (?:2 0|2)
@@ -78,7 +84,7 @@ boost | boost | boost software
 boost | bsl | bsl 1 0
 wtfpl | wtfpl | wtfpl
 wtfpl | want | do what the fuck you want to public
-beerware | beer | beer ?ware
+beerware | beer* | beer(?: )?ware
 unlicense | unlicense | (?:the )?unlicense
 ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)?
 ms-pl | microsoft | microsoft public
@@ -88,7 +94,7 @@ apple | apple | apple public source
 nokia | nokia | nokia open source
 sun | sun | sun (?:public|industry standards source)
 sgi | sgi | sgi free software
-qpl | qt | qt?(?: public)
+qpl | public | qt?(?: public)
 lppl | latex | latex project public
 ofl | font | (?:sil )?open font
 ubuntu-font | font | ubuntu font
@@ -101,11 +107,11 @@ pddl | domain | public domain dedication and
 ogl | government | open government
 cdla | community | community data (?:license )?agreement
 cc0 | cc0 | (?:creative commons )?cc0(?: 1 0)?(?: universal)?
-cc-by-nc-nd | noncommercial | (?:creative commons )?attribution non ?commercial no ?deriv(?:s|atives|ative works)
-cc-by-nc-sa | noncommercial | (?:creative commons )?attribution non ?commercial share ?alike
-cc-by-nc | noncommercial | (?:creative commons )?attribution non ?commercial
-cc-by-nd | attribution | (?:creative commons )?attribution no ?deriv(?:s|atives|ative works)
-cc-by-sa | attribution | (?:creative commons )?attribution share ?alike
+cc-by-nc-nd | attribution | (?:creative commons )?attribution non(?: )?commercial no(?: )?deriv(?:s|atives|ative works)
+cc-by-nc-sa | attribution | (?:creative commons )?attribution non(?: )?commercial share(?: )?alike
+cc-by-nc | attribution | (?:creative commons )?attribution non(?: )?commercial
+cc-by-nd | attribution | (?:creative commons )?attribution no(?: )?deriv(?:s|atives|ative works)
+cc-by-sa | attribution | (?:creative commons )?attribution share(?: )?alike
 cc-by | attribution | (?:creative commons )attribution
 cc-by-nc-nd | cc | cc by nc nd(?: [1-4] [05])?
 cc-by-nc-sa | cc | cc by nc sa(?: [1-4] [05])?

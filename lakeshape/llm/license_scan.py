@@ -28,6 +28,11 @@ def spaced(pattern: str) -> str:
     return f" {pattern} ".replace(" ", "  ")[1:-1]
 
 
+def keyword_text(keyword: str) -> str:
+    """What such a text holds if the keyword is in it."""
+    return f" {keyword[:-1]}" if keyword.endswith("*") else f" {keyword} "
+
+
 def may_name_licence(text: Column) -> Column:
     """Whether any signature rule or base phrase can match: all hold a form of "licence" or grant something "under" it."""
     grants = F.rlike(text, F.lit(f"(?:{GRANTS}){SEPARATORS}under{SEPARATORS}"))
@@ -44,7 +49,7 @@ def finds(rules: list[Rule]) -> Column:
     table = F.array(
         *(
             F.struct(
-                F.lit(r.rank).alias("rank"), F.lit(r.label).alias("label"), F.lit(spaced(r.keyword)).alias("keyword"),
+                F.lit(r.rank).alias("rank"), F.lit(r.label).alias("label"), F.lit(keyword_text(r.keyword)).alias("keyword"),
                 F.lit(spaced(r.pattern)).alias("pattern"), F.lit(r.weight).alias("weight"),
             )
             for r in rules

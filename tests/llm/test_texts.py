@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from lakeshape.llm import bpe_codec, license_scan, line_quality, ngram_join, packing, passages, quality_classifier, token_counts, vector_dedup
 from lakeshape.llm.chat_format import format_examples, read_back
+from lakeshape.llm.license_rules import signature_rules
 from lakeshape.llm.texts import load_tokenizer, tokenizer_file
 
 # made up for the tests
@@ -90,6 +91,43 @@ def test_better_licence_finds_suppress_those_inside(spark):
     assert [f.label for f in row.finds] == ["lgpl-2.1"]
 
 
+def spellings(pattern: str) -> list[str]:
+    """Texts for every branch of a pattern made of groups, classes and optional parts."""
+
+    def branches(at: int) -> tuple[list[str], int]:
+        done, texts = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, texts, at = done + texts, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = branches(at + 3)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = [pattern[at + 1], pattern[end - 1]], end
+            else:
+                part = [pattern[at]]
+            at += 1
+            if pattern[at : at + 1] == "?":
+                part, at = ["", *part], at + 1
+            texts = [text + more for text in texts for more in part]
+        return done + texts, at
+
+    return branches(0)[0]
+
+
+def test_every_spelling_of_a_licence_is_found(spark):
+    rows = []
+    for rule in signature_rules():
+        texts = spellings(rule.pattern)
+        rows += [(rule.rank, text) for text in {texts[0], texts[-1], *random.Random(rule.rank).sample(texts, min(len(texts), 12))}]
+        if rule.pattern.startswith("(?:licen"):
+            rows += [(rule.rank, text) for text in texts if re.match("released under the (?!terms|the )", text) and not re.search(" licen[cs]e$", text)]
+    found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).select("doc_id", "finds").collect()
+    assert len(found) == len(rows)
+    assert [r.doc_id for r in found if not any(f.at == 1 and f.rank <= r.doc_id for f in r.finds)] == []
+
+
 def licence_labels(spark, texts):
     found = license_scan.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     return [r.labels for r in sorted(found)]
@@ -100,6 +138,22 @@ def test_licences_granted_without_the_word(spark):
     assert licence_labels(spark, texts) == ["gpl", "mpl", ""]
 
 
+def test_licences_in_joined_spellings(spark):
+    expected = {
+        "Licensed under GPLv3": "gpl",
+        "available under LGPLv2.1": "lgpl",
+        "the AGPLv3 license": "agpl",
+        "Beerware license": "beerware",
+        "SPDX-License-Identifier: 0BSD": "0bsd",
+        "published under the Expat license": "mit",
+        "the Q Public License": "qpl",
+        "Licensed under the Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+        "Licensed under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "Licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives License": "cc-by-nc-nd",
+    }
+    assert licence_labels(spark, expected) == list(expected.values())
+
+
 def test_passages_against_brute_force(docs, rows, empty):
     seen, expected = set(), {}
     for i, text in sorted(rows):
