@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text held by one slice of a batch; a single longer text forms a slice of its own.
@@ -20,11 +20,12 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only the id and the text's UTF-8 bytes, a null text being empty."""
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
+    """Only the id and the text's UTF-8 bytes, a null text being empty, and ``more`` columns if given."""
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text"),
+        *more,
     )
 
 
