@@ -146,15 +146,18 @@ def score_documents(docs: DataFrame, model: QualityModel, id_column: str = "doc_
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = GOOD_SCORE) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns as they are."""
-    model, at = train(docs, labels), docs.columns.index("text")
+    """The documents that score at least ``threshold``, with all their columns as they are.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at):
-            scores = score_texts(model, [(text or "").encode() for text in batch.column(at).to_pylist()])
-            yield batch.filter(pa.array(scores >= threshold))
+    Null and empty texts are scored as empty ones; repeated rows all stay or all go. Only texts pass through Python.
+    """
+    model = train(docs, labels)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        return pa.array(np.concatenate([score_texts(model, [text.encode() for text in batch.column("text").to_pylist()]) for batch in batches] or [np.zeros(0)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(score(F.coalesce(F.col("text").cast("string"), F.lit(""))) >= threshold)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

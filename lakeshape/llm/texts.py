@@ -94,10 +94,13 @@ class WordEncoder:
 class WordCache(dict):
     """What ``compute`` makes of each word, worked out once for a batch of new words.
 
-    The cache starts afresh when its words pass ``limit`` bytes, so memory stays bounded.
+    The cache starts afresh when it passes about ``limit`` bytes of memory, so that stays bounded.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Any]], limit: int = 12 << 20):
+    #: Memory of an entry besides the letters of its word: two objects and their place in the table.
+    ENTRY = 200
+
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[Any]], limit: int = 64 << 20):
         super().__init__()
         self.compute, self.limit, self.held = compute, limit, 0
 
@@ -106,5 +109,5 @@ class WordCache(dict):
             self.clear()
             self.held = 0
         new = [word for word in set(chain.from_iterable(texts)) if word not in self]
-        self.held += sum(map(len, new))
+        self.held += sum(map(len, new)) + self.ENTRY * len(new)
         self.update(zip(new, self.compute(new)))
