@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.sources.storage import NoSharedFolderError, work_folder
@@ -12,18 +12,24 @@ from lakeshape.sources.storage import NoSharedFolderError, work_folder
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write a table into the session's shared checkpoint folder and read it back.
+def located(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """The file system that holds a folder, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def stored(df: DataFrame, job: str) -> str:
+    """Write a table into the session's shared checkpoint folder and return its own folder there.
 
-    Later steps then depend on the written files alone, so a lost executor costs no earlier work. Only a session without
-    such a folder, as in local tests, gets one of its own. What was shuffled to make the table is removed from the
-    executors' disks as soon as it is written.
+    Later steps then depend on the written files alone, so a lost executor costs no earlier work. A session without a
+    checkpoint folder gets one in its warehouse, which executors share as well. What was shuffled to make the table is
+    removed from the executors' disks as soon as it is written, and the table itself when the application ends.
     """
     spark = df.sparkSession
     try:
         folder = work_folder(spark, job)
     except NoSharedFolderError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshape-"))
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
         folder = work_folder(spark, job)
     before = spark.conf.get(CLEAN_UP)
     spark.conf.set(CLEAN_UP, "true")
@@ -31,7 +37,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(folder)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(folder)
+    files, path = located(spark, folder)
+    files.deleteOnExit(path)
+    return folder
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """The table as read back from where :func:`stored` wrote it."""
+    return df.sparkSession.read.schema(df.schema).parquet(stored(df, job))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,10 +54,16 @@ def components(links: DataFrame) -> DataFrame:
     smallest one, then the smaller ones, until nothing changes; the number of passes grows with the logarithm of the
     longest chain. Minima are aggregated before the join back, so well-linked nodes cause no large groups.
     """
+    spark = links.sparkSession
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
+    before = last = None
     while True:
-        edges = saved(edges, "components")
+        folder = stored(edges, "components")
+        edges = spark.read.schema(edges.schema).parquet(folder)
+        if last:  # made by the pass before, and read for the last time
+            files, path = located(spark, last)
+            files.delete(path, True)
+        last = folder
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

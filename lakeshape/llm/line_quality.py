@@ -149,7 +149,10 @@ def line_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The kept documents with their cleaned text; all other columns and rows' order of columns stay as they are."""
+    """The kept documents with their cleaned text; all other columns and their order stay as they are.
+
+    Null and empty texts have no words and are dropped; rows with a null or repeated id are cleaned like any other.
+    """
     at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,8 +38,9 @@ BLOCK = 1000
 COUNTERS, CHUNK = 1 << 22, 1 << 12
 #: Bytes of texts that a task splits into words at once.
 SPLIT = 2 << 20
-#: N-grams counted more often than this times the mean are frequent; the classes that hold one are dealt into so many parts.
-FREQUENT, PARTS = 100, 64
+#: N-grams are frequent if counted so much more often than the mean, and than chance lets counters differ; the classes that
+#: hold one are dealt into so many parts.
+FREQUENT, PARTS = 300, 64
 #: Classes that share an n-gram are paired one by one up to so many.
 NEIGHBOURS = 16
 PAIR, LINK, PART = range(3)
@@ -118,7 +119,7 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = known.value
-        often = FREQUENT * (1 + counts.mean())
+        often = FREQUENT + counts.mean() + 10 * np.sqrt(counts.mean())
         seen: set[int] = set()
         for batch in slices(batches, limit=SPLIT):
             sets = ngram_sets(batch.column("text").to_pylist(), size)
@@ -161,32 +162,45 @@ class BlockJoin:
         self.spread = np.bincount(row * 64 + (members >> np.uint64(58)).astype(np.int64)[self.flat], minlength=64 * len(sets)).reshape(-1, 64)
 
     def links(self) -> Iterator[tuple[int, int]]:
-        postings: dict[int, list[tuple[int, int]]] = {}
-        for x in range(len(self.sizes)):
-            mine, n = self.flat[self.starts[x] : self.starts[x + 1]], int(self.sizes[x])
-            prefix = mine[np.lexsort((mine, self.times[mine]))][: prefix_length(n, self.percent)].tolist()
-            found = [(y, i, j) for i, token in enumerate(prefix) for y, j in postings.get(token, ())]
-            if found:
-                yield from self._verified(x, mine, np.array(found))
-            for i, token in enumerate(prefix):
-                if self.times[token] > 1:
-                    postings.setdefault(token, []).append((x, i))
-
-    def _verified(self, x: int, mine: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Sets from the smallest to the largest, each compared with those before it that share a member of its prefix."""
+        members = [self.flat[start : start + n] for start, n in zip(self.starts, self.sizes)]
+        prefixes = [mine[np.lexsort((mine, self.times[mine]))][: prefix_length(len(mine), self.percent)] for mine in members]
+        lengths = np.array([len(p) for p in prefixes])
+        tokens = np.concatenate(prefixes)
+        order = np.argsort(tokens, kind="stable")  # by token, then by set
+        rows, places = np.repeat(np.arange(len(prefixes)), lengths)[order], (np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths))[order]
+        first = np.searchsorted(tokens[order], np.arange(len(self.times)))
+        seen = np.zeros(len(self.times), np.int64)  # sets before this one, by token
+        for x, prefix in enumerate(prefixes):
+            before = seen[prefix]
+            if before.any():
+                # a near copy often stands right before; once they are linked, the rest of its group needs no comparison
+                i = int(np.argmax(before > 0))
+                last = first[prefix[i]] + before[i] - 1
+                yield from self._verified(x, members[x], rows[last : last + 1], np.array([i]), places[last : last + 1])
+                at = np.repeat(first[prefix] - np.cumsum(before) + before, before) + np.arange(before.sum())
+                mine = np.repeat(np.arange(len(prefix)), before)
+                other = self.group[rows[at]] != self.group[x]
+                if other.any():
+                    yield from self._verified(x, members[x], rows[at[other]], mine[other], places[at[other]])
+            seen[prefix] += 1
+
+    def _verified(self, x: int, mine: np.ndarray, others: np.ndarray, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of set ``x`` to some of ``others``, whose prefix member ``j`` is its own ``i``; the first of each other counts."""
         n = self.sizes[x]
-        others, first, shared = np.unique(found[:, 0], return_index=True, return_counts=True)
+        others, first = np.unique(others, return_index=True)
         sizes = self.sizes[others]
         need = -(-self.percent * (n + sizes) // (100 + self.percent))  # members in common that the similarity takes
         keep = (100 * sizes >= self.percent * n) & (self.group[others] != self.group[x])
         if self.sides.any():
             keep &= self.sides[others] != self.sides[x]
         # all members in common stand at or after the first common place of the prefixes
-        keep &= np.minimum(n - found[first, 1], sizes - found[first, 2]) >= need
+        keep &= np.minimum(n - i[first], sizes - j[first]) >= need
         others, need = others[keep], need[keep]
         apart = np.abs(self.spread[others] - self.spread[x]).sum(axis=1)
-        others, need = others[(n + self.sizes[others] - apart) // 2 >= need], need[(n + self.sizes[others] - apart) // 2 >= need]
+        near = (n + self.sizes[others] - apart) // 2 >= need
         self.held[mine] = True
-        for y, least in zip(others.tolist(), need.tolist()):
+        for y, least in zip(others[near].tolist(), need[near].tolist()):
             if self.group[y] != self.group[x] and np.count_nonzero(self.held[self.flat[self.starts[y] : self.starts[y + 1]]]) >= least:
                 self.group[self.group == self.group[y]] = self.group[x]
                 yield int(self.order[x]), int(self.order[y])

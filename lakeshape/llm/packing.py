@@ -29,6 +29,8 @@ from lakeshape.llm.texts import WordCache, WordEncoder, keyed_texts, load_tokeni
 WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65536
 END_OF_DOCUMENT = 1
+#: Bytes of text encoded at once, and bytes of words kept with their ids; in memory, both take several times as much.
+SLICE, KNOWN_WORDS = 2 << 20, 2 << 20
 #: A comma or full stop that ends a word is a token of its own.
 CLOSING = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step_group long"
@@ -44,7 +46,7 @@ class ByteLevelEncoder:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.encoder = WordEncoder(self.tokenizer, lower_case=False)
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, KNOWN_WORDS)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self.encoder.encode(texts)]
@@ -171,7 +173,7 @@ def pack_documents(
             columns = list(zip(*made)) or [()] * len(kinds)
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), [c.split()[0] for c in PIECES.split(", ")])
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             encoded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
             yield rows(packer.pack([(len(ids) // 4, (d, ids)) for d, ids in zip(batch.column("doc_id").to_pylist(), encoded)]))
         yield rows(packer.finish())

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm.graphs import saved
-from lakeshape.llm.texts import keyed_texts, read_documents, slices
+from lakeshape.llm.texts import free_name, keyed_texts, read_documents, slices
 
 LENGTH = 100
 #: Bytes of an anchor, a multiple of eight.
@@ -228,8 +228,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "te
     null; rows without an id are never changed; a row repeated whole counts as one document, so copies under one id stay.
     """
     texts = keyed_texts(docs.where("doc_id is not null"), "doc_id", text_column)
-    found = repeated_windows(texts, length).select(F.struct("starts", "counts").alias("_repeats"), F.col("doc_id").alias("_id"))
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left").select(*docs.columns, "_repeats")
+    own, key = free_name(docs, "repeats"), free_name(docs, "key")
+    found = repeated_windows(texts, length).select(F.struct("starts", "counts").alias(own), F.col("doc_id").alias(key))
+    joined = docs.join(found, F.col("doc_id") == F.col(key), "left").select(*docs.columns, own)
     at = docs.columns.index(text_column)
 
     def left(text: str | None, repeats: dict[str, list[int]] | None) -> str | None:

@@ -82,20 +82,23 @@ class ClassDensity:
 
 @dataclass
 class QualityModel:
-    """Densities of bad and good documents."""
+    """Densities of bad and good documents. Where examples of a class are missing, all texts get the score ``always``."""
 
-    bad: ClassDensity
-    good: ClassDensity
+    bad: ClassDensity | None = None
+    good: ClassDensity | None = None
+    always: float = 1.0
 
     def score(self, rows: np.ndarray) -> np.ndarray:
+        if self.bad is None or self.good is None:
+            return np.full(len(rows), self.always)
         difference = self.good.log_density(rows) - self.bad.log_density(rows)
         return 1 / (1 + np.exp(-np.clip(difference, -500, 500)))
 
 
 def fit_model(rows: np.ndarray, labels: np.ndarray, shrinkage: float = SHRINKAGE) -> QualityModel:
-    """Fit both classes; each needs at least one row."""
+    """Fit both classes. Without bad examples every text counts as good; with bad ones alone, the score is near 0."""
     if not 0 < labels.sum() < len(labels):
-        raise ValueError("training needs labelled documents of both classes")
+        return QualityModel(always=float((labels.sum() + 1) / (len(labels) + 1)))
     scale = np.maximum(rows.var(axis=0), 1e-4)
     return QualityModel(*(ClassDensity.fit(rows[labels == k], float(np.mean(labels == k)), scale, shrinkage) for k in (0, 1)))
 

@@ -29,6 +29,14 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str, *more: Column
     )
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str | int = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about ``limit`` bytes of text, however the lengths vary."""
     for batch in batches:
@@ -94,13 +102,10 @@ class WordEncoder:
 class WordCache(dict):
     """What ``compute`` makes of each word, worked out once for a batch of new words.
 
-    The cache starts afresh when it passes about ``limit`` bytes of memory, so that stays bounded.
+    The cache starts afresh when its words pass ``limit`` bytes, so memory stays bounded.
     """
 
-    #: Memory of an entry besides the letters of its word: two objects and their place in the table.
-    ENTRY = 200
-
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Any]], limit: int = 64 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[Any]], limit: int = 12 << 20):
         super().__init__()
         self.compute, self.limit, self.held = compute, limit, 0
 
@@ -109,5 +114,5 @@ class WordCache(dict):
             self.clear()
             self.held = 0
         new = [word for word in set(chain.from_iterable(texts)) if word not in self]
-        self.held += sum(map(len, new)) + self.ENTRY * len(new)
+        self.held += sum(map(len, new))
         self.update(zip(new, self.compute(new)))

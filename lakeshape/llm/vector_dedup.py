@@ -21,6 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ from lakeshape.llm.graphs import components, saved
 COSINE = 0.93
 #: The centroids are fitted on at most so many vectors, chosen by a hash of their id; every vector is indexed.
 TRAINING_ROWS = 10_000
-LISTS, PROBES = 32, 8
+#: Inverted lists: one for so many vectors, within these bounds, and how many of them each vector searches.
+LIST_VECTORS, LISTS, PROBES = 5000, (32, 1024), 8
 SUBSPACES, CODES = 16, 32
 #: Vectors in one block of a large list.
 BLOCK = 4000
@@ -60,8 +62,8 @@ class Quantizer:
     books: list[np.ndarray]
 
     @classmethod
-    def fit(cls, units: np.ndarray) -> Quantizer:
-        coarse = k_means(units, LISTS)
+    def fit(cls, units: np.ndarray, lists: int) -> Quantizer:
+        coarse = k_means(units, lists)
         left = units - coarse[nearest(units, coarse, 1)[:, 0]]
         return cls(coarse, [k_means(part, CODES) for part in np.array_split(left, min(SUBSPACES, units.shape[1]), axis=1)])
 
@@ -82,6 +84,8 @@ class Quantizer:
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1; dividing by the largest component first keeps very long and very short ones exact."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -94,7 +98,7 @@ def links_between(model: Quantizer, rows: list[tuple], cosine: float, chunk: int
     here = rows[0][0]
     side, ids, home = (np.array([r[i] for r in rows]) for i in (1, 2, 3))
     units = unit(np.array([r[5] for r in rows], float))
-    visits = np.zeros((len(rows), LISTS), bool)
+    visits = np.zeros((len(rows), len(model.coarse)), bool)
     for i, r in enumerate(rows):
         visits[i, r[4]] = True
     stored = np.flatnonzero(home == here)
@@ -124,48 +128,63 @@ def links_between(model: Quantizer, rows: list[tuple], cosine: float, chunk: int
     return counts, found
 
 
-def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, block: int = BLOCK) -> DataFrame:
+def fit_quantizers(usable: DataFrame, lists: int | None) -> dict[int, Quantizer]:
+    """One model for each number of dimensions, fitted on a bounded sample and at least one vector of each."""
+    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.first("vector").alias("vector")).collect()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_ROWS).select("vector").toArrow().column("vector").to_pylist()
+    models = {}
+    for row in sizes:
+        wanted = lists or int(np.clip(row.n // LIST_VECTORS, *LISTS))
+        models[row["size"]] = Quantizer.fit(unit(np.array([v for v in sample if len(v) == row["size"]] or [row.vector])), wanted)
+    return models
+
+
+def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, block: int = BLOCK, lists: int | None = None, probes: int = PROBES) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Vectors of equal label link from a cosine of ``cosine`` on.
     ``component_id`` is the smallest id that links lead to; only that vector is ``kept``. Vectors that are null, empty, zero
-    or hold null or non-finite numbers, whose length is not the usual one, or that have no label or id link with nothing.
-    Rows that share an id do not link with each other; other columns are ignored.
+    or hold null or non-finite numbers, or that have no label or id, link with nothing; others link with those of their own
+    number of dimensions. Rows that share an id do not link with each other; other columns are ignored.
+
+    Each vector searches ``probes`` of the ``lists`` inverted lists, whose number grows with the table by default. With as
+    many probes as lists, the result is exact.
     """
     everything = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = everything.where("vec_id is not null and label is not null").where(F.coalesce(sound, F.lit(False)))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_ROWS).select("vector").toArrow().column("vector").to_pylist()
-    if not sample:
+    models = fit_quantizers(usable, lists)
+    if not models:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size = int(np.bincount([len(v) for v in sample]).argmax())
-    model = Quantizer.fit(unit(np.array([v for v in sample if len(v) == size])))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = np.array(batch.column("vector").to_pylist(), float).reshape(-1, size)
-            probes = nearest(unit(vectors), model.coarse, PROBES)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(probes[:, 0], pa.int32()), pa.array(list(probes.astype(np.int32)), pa.list_(pa.int32()))],
-                ["vec_id", "label", "vector", "home", "probes"],
-            )
-
-    placed = usable.where(F.size("vector") == size).mapInArrow(place, "vec_id long, label string, vector array<double>, home int, probes array<int>")
-    visits = saved(placed, "vectors").withColumn("list", F.explode("probes"))
-    blocks = visits.groupBy("label", "list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = visits.join(blocks, ["label", "list"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+            sizes = pc.list_value_length(batch.column("vector"))
+            for size in pc.unique(sizes).to_pylist():
+                part = batch.filter(pc.equal(sizes, size))
+                vectors = part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                near = nearest(unit(vectors), models[size].coarse, probes)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(near[:, 0], pa.int32()), pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))],
+                    ["vec_id", "label", "vector", "home", "probes"],
+                )
+
+    placed = usable.mapInArrow(place, "vec_id long, label string, vector array<double>, home int, probes array<int>")
+    visits = saved(placed, "vectors").select("*", F.size("vector").alias("size"), F.explode("probes").alias("list"))
+    blocks = visits.groupBy("size", "label", "list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = visits.join(blocks, ["size", "label", "list"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keys = ["label", "list", "i", "j"]
+    keys = ["size", "label", "list", "i", "j"]
     dealt = dealt.select(
-        "label", "list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "size", "label", "list", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "vec_id", "home", "probes", "vector",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (_, here, _, _), pair in groupby(rows, key=itemgetter(0, 1, 2, 3)):
-            members = [(here, *row[4:]) for row in pair]
-            counts, found = links_between(model, members, cosine)
+        for (size, _, here, _, _), pair in groupby(rows, key=itemgetter(0, 1, 2, 3, 4)):
+            members = [(here, *row[5:]) for row in pair]
+            counts, found = links_between(models[size], members, cosine)
             some = np.flatnonzero(counts)
             a = [members[i][2] for i in some] + [x for x, _ in found]
             b = [None] * len(some) + [y for _, y in found]
