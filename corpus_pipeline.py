@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from lakeshape.llm import line_quality, ngram_join, packing, passages, quality_classifier
 from lakeshape.llm.graphs import saved
-from lakeshape.llm.texts import read_documents, tokenizer_file
+from lakeshape.llm.texts import free_name, read_documents, tokenizer_file
 
 #: Documents are near-copies from this share of common word n-grams on, of so many words each.
 NEAR_COPY_PERCENT, NEAR_COPY_WORDS = 80, 5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the quality classifier scores low."""
+    """Drop documents that the quality classifier scores low; null texts count as empty, equal rows share their fate."""
     return quality_classifier.keep_good(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
 def clean_by_line(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop failing lines, and documents that lose too much by it."""
+    """Drop failing lines, and documents that lose too much by it. Null and empty texts are dropped."""
     return line_quality.clean_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -33,11 +33,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     Rows are told apart by a number of their own, as ids may be missing or repeated. It is stored with them, so that it
     stays the same however often they are read.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = ngram_join.similar_groups(rows, percent=NEAR_COPY_PERCENT, size=NEAR_COPY_WORDS, id_column="_row")
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    own = free_name(docs, "row")
+    rows = saved(docs.withColumn(own, F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_join.similar_groups(rows, percent=NEAR_COPY_PERCENT, size=NEAR_COPY_WORDS, id_column=own)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select(F.col(own).alias("row"), "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(own)), own, "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -45,16 +46,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
     Documents without an id of their own, be it missing or shared, are told apart by their text and come last.
     """
-    shared = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("_shared")), "shared-ids")
+    given, again = free_name(docs, "given_id"), free_name(docs, "shared")
+    shared = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias(again)), "shared-ids")
     by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
-    own = F.when(F.col("doc_id").isNull() | F.col("_shared").isNotNull(), by_text).otherwise(F.col("doc_id"))
-    keyed = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").select(own.alias("doc_id"), F.col("doc_id").alias("_given_id"), *docs.drop("doc_id").columns)
-    left = passages.remove_repeats(keyed).withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+    own = F.when(F.col("doc_id").isNull() | F.col(again).isNotNull(), by_text).otherwise(F.col("doc_id"))
+    keyed = docs.join(shared, F.col("doc_id") == F.col(again), "left").select(own.alias("doc_id"), F.col("doc_id").alias(given), *docs.drop("doc_id").columns)
+    left = passages.remove_repeats(keyed).withColumn("doc_id", F.col(given)).select(*docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack what is left into training windows."""
+    """Pack what is left into training windows; null and empty texts consist of the end token alone."""
     return packing.packing_plan(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
