@@ -130,20 +130,51 @@ commercial | commercial | commercial(?: software)?
 #: Verbs that grant a licence without the word itself.
 GRANTS = "released|distributed|available|published|provided"
 
+#: Labels whose names are ordinary words or products as well, so that a grant has to call them a licence.
+COMMON_NAMES = {
+    "apple", "artistic", "boost", "commercial", "curl", "elastic", "icu", "intel", "isc", "libpng", "openssl", "php",
+    "postgresql", "proprietary", "python", "ruby", "ubuntu-font", "unicode", "zlib",
+}
+
 # The phrases a licence's name stands in, by falling strength: a machine-readable tag, a grant, a plain mention.
 PHRASES = (
     (0.95, "spdx license identifier (?:{name})"),
-    (0.9, f"(?:licen[cs]ed|{GRANTS}) under (?:the )?(?:terms of the )?(?:{{name}})(?: licen[cs]e)?"),
+    (0.9, f"(?:licen[cs]ed|{GRANTS}) under (?:the )?(?:terms of the )?(?:{{name}}){{called}}"),
     (0.6, "(?:{name}) licen[cs]e"),
 )
 
+# Label, keyword and wording of well-known licence texts and notices, which often stand without the licence's name.
+WORDINGS = """
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy
+mit | hereby | permission is hereby granted free of charge
+isc | hereby | with or without fee is hereby granted
+bsd | redistribution* | redistributions? and use in source and binary forms
+bsd-3-clause | neither | neither the names? of
+bsd | redistributions | redistributions of source code must retain
+gpl | redistribute | free software you can redistribute it and or modify
+gpl | verbatim | permitted to copy and distribute verbatim copies
+apache-2.0 | compliance | except in compliance with the license
+mpl-2.0 | source | source code form is subject to the terms of the mozilla public license
+zlib | misrepresented | origin of this software must not be misrepresented
+boost | machine | solely in the form of machine executable object code generated by
+unlicense | unencumbered | free and unencumbered software released into the public domain
+cc0 | waive* | waives? all (?:of his or her )?(?:rights|copyright and related)
+proprietary | prohibited | unauthori[sz]ed (?:copying|use|reproduction|distribution)(?: of this (?:file|software))?(?: via any medium)? is strictly prohibited
+"""
+WORDING_WEIGHT = 0.8
+#: Every text that a rule can match holds one of these, besides the grants.
+TRIGGERS = "licen|hereby granted|redistribut|neither the name|verbatim copies|misrepresented|object code generated|unencumbered|waive|strictly prohibited"
+
+
+def table(lines: str) -> list[list[str]]:
+    return [[part.strip() for part in line.split(" | ")] for line in lines.strip().splitlines()]
+
 
 def signature_rules() -> list[Rule]:
-    """All rules in order of rank: stronger phrases first, then the order of the licences."""
-    licences = [[part.strip() for part in line.split(" | ")] for line in LICENCES.strip().splitlines()]
-    return [
-        Rule(rank, label, keyword, phrase.format(name=name), weight)
-        for rank, (weight, phrase, label, keyword, name) in enumerate(
-            (weight, phrase, *licence) for weight, phrase in PHRASES for licence in licences
-        )
+    """All rules in order of rank: stronger phrases first, then the order of the licences, then wordings."""
+    named = [
+        (label, keyword, phrase.format(name=name, called=" licen[cs]e" if label in COMMON_NAMES else "(?: licen[cs]e)?"), weight)
+        for weight, phrase in PHRASES for label, keyword, name in table(LICENCES)
     ]
+    worded = [(label, keyword, wording, WORDING_WEIGHT) for label, keyword, wording in table(WORDINGS)]
+    return [Rule(rank, *rule) for rank, rule in enumerate(named + worded)]

@@ -123,9 +123,10 @@ def test_every_spelling_of_a_licence_is_found(spark):
         rows += [(rule.rank, text) for text in {texts[0], texts[-1], *random.Random(rule.rank).sample(texts, min(len(texts), 12))}]
         if rule.pattern.startswith("(?:licen"):
             rows += [(rule.rank, text) for text in texts if re.match("released under the (?!terms|the )", text) and not re.search(" licen[cs]e$", text)]
-    found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).select("doc_id", "finds").collect()
+    texts = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string").repartition(4)
+    found = license_scan.scan_licences(texts).select("doc_id", "finds").collect()
     assert len(found) == len(rows)
-    assert [r.doc_id for r in found if not any(f.at == 1 and f.rank <= r.doc_id for f in r.finds)] == []
+    assert [rows[r.doc_id] for r in found if not any(rows[r.doc_id][1].startswith(f.phrase) and f.rank <= rows[r.doc_id][0] for f in r.finds)] == []
 
 
 def licence_labels(spark, texts):
@@ -135,7 +136,24 @@ def licence_labels(spark, texts):
 
 def test_licences_granted_without_the_word(spark):
     texts = ["Released under the GPL", "Distributed\nunder the terms of the MPL 2.0.", "They were released under the bridge."]
-    assert licence_labels(spark, texts) == ["gpl", "mpl", ""]
+    texts += ["The tickets are available under the python exhibit", "Released under the Python License."]
+    assert licence_labels(spark, texts) == ["gpl", "mpl", "", "", "python"]
+
+
+def test_licence_wordings_without_a_name(spark):
+    texts = ["Permission is hereby granted, free of charge, to any person", "Redistribution and use in source and binary forms, with or without"]
+    assert licence_labels(spark, texts) == ["mit", "bsd"]
+
+
+def test_licences_in_long_texts(spark):
+    filler = "plain words of any kind " * 7
+    text = " ".join(f"{filler}Licensed under the GNU Lesser General Public License version 2.1, {filler * (i % 3)}MIT License" for i in range(200))
+    row = license_scan.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    words = re.findall("[a-z0-9]+", text.lower())
+    at = [i for i in range(len(words)) if words[i : i + 2] == ["mit", "license"] or words[i : i + 3] == ["general", "public", "license"]]
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), 400, at[0], at[-1])
+    assert row.base_labels == "gpl,mit" and row.labels == "gpl,lgpl-2.1,mit"
+    assert sorted(f.label for f in row.finds) == ["lgpl-2.1", "mit"]
 
 
 def test_licences_in_joined_spellings(spark):
