@@ -92,3 +92,22 @@ def cast_text(c: str | Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return v.cast(T.StringType())
     return v.try_cast(data_type)
+
+
+# Text that a typed reader takes for a whole number or a decimal; nothing is trimmed.
+STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+STRICT_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def strict_cast(c: str | Column, data_type: T.DataType) -> Column:
+    """Text to a type without any leniency: null for text that is not wholly of the type's form or out of its range.
+
+    Decimals round half away from zero to their scale and may have an exponent.
+    """
+    v = _col(c)
+    if isinstance(data_type, T.StringType):
+        return v
+    pattern = STRICT_DECIMAL_PATTERN if isinstance(data_type, (T.DecimalType, T.DoubleType, T.FloatType)) else STRICT_INTEGER_PATTERN
+    if isinstance(data_type, (T.IntegralType, T.DecimalType, T.DoubleType, T.FloatType)):
+        return F.when(v.rlike(pattern), v.try_cast(data_type))
+    return v.try_cast(data_type)

@@ -70,3 +70,24 @@ def keep_latest_landing(df: DataFrame) -> DataFrame:
     joined = join_small(df, latest, (df["source_file"] == latest["_file"]) & (df["landed_at"] == latest["_latest"]),
                         "left_semi")
     return joined
+
+
+def landing_changes(df: DataFrame, key: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """How each later landing of a file differs from the one before it.
+
+    One row per source_file, later landed_at and distinct ``key`` (null equals null) whose number of copies differs:
+    ``copies_before`` and ``copies_after``. Only files that landed twice or more leave their task; each of their rows
+    counts for its own landing and for the next one, so a single grouped aggregate compares all landings.
+    """
+    landings = df.groupBy(F.col("source_file").alias("_file")).agg(F.sort_array(F.collect_set("landed_at")).alias("_landings"))
+    repeated = landings.where(F.size("_landings") > 1)
+    rows = join_small(df, repeated, df["source_file"] == repeated["_file"], "inner")
+    at = F.array_position("_landings", F.col("landed_at")).cast("int")
+    role = lambda landing, before, after: F.struct(landing.alias("landed_at"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+    own = F.when(at > 1, role(F.col("landed_at"), 0, 1))
+    following = F.when(at < F.size("_landings"), role(F.get("_landings", at), 1, 0))
+    compared = rows.select("source_file", *[_q(c) for c in key], F.explode(F.array_compact(F.array(own, following))).alias("_of"))
+    counts = compared.groupBy("source_file", F.col("_of.landed_at").alias("landed_at"), *[_q(c) for c in key]).agg(
+        F.sum("_of.before").alias("copies_before"), F.sum("_of.after").alias("copies_after")
+    )
+    return counts.where("copies_before <> copies_after")

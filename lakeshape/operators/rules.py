@@ -131,6 +131,17 @@ def check_rules(rules: DataFrame, input_columns: Sequence[str] = EVENT_COLUMNS)
     return int(report["rules"])
 
 
+def check_unique_descriptions(rules: DataFrame) -> int:
+    """Return the rule table's row count, or raise ``InvalidRulesError`` if a description repeats.
+
+    Enough for jobs that only look a category up; other faults do not matter to them.
+    """
+    counts = rules.agg(F.count(F.lit(1)), F.count(DESCRIPTION), F.count_distinct(DESCRIPTION)).first()
+    if counts[1] > counts[2]:
+        raise InvalidRulesError(f"invalid rule table (check 1: {CHECKS[1]})")
+    return int(counts[0])
+
+
 def category_layouts(rules: DataFrame) -> DataFrame:
     """One row per normalised category and used slot: event_category, slot, attribute.
 

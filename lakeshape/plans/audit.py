@@ -37,6 +37,11 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.first_delivery(_events(spark, tables_dir))
 
 
+def relanded_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that a re-sent landing file added, removed or repeats differently than its previous landing."""
+    return L.landing_changes(_events(spark, tables_dir))
+
+
 def _described(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     """Distinct non-null rule descriptions, and their count (for the broadcast check)."""
     rules = TableFolder(spark, tables_dir).read("event_rules")
@@ -243,3 +248,18 @@ SELECT d.event_descr, d.rows, d.members,
             = lower(regexp_replace(d.event_descr, '^\\s+|\\s+$', '', 'g'))) AS suggestion
 FROM d
 """
+
+
+RELANDED_FILE_CHANGES_SQL = f"""
+WITH landings AS (SELECT source_file, landed_at, lag(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS earlier
+                  FROM (SELECT DISTINCT source_file, landed_at FROM composite_events)),
+counts AS (SELECT source_file, landed_at, {EVENT_COLUMN_LIST}, count(*) AS n FROM composite_events GROUP BY ALL),
+sides AS (
+    SELECT l.source_file, l.landed_at, c.* EXCLUDE (source_file, landed_at, n), 0 AS b, c.n AS a
+    FROM landings l JOIN counts c ON c.source_file = l.source_file AND c.landed_at = l.landed_at WHERE l.earlier IS NOT NULL
+    UNION ALL
+    SELECT l.source_file, l.landed_at, c.* EXCLUDE (source_file, landed_at, n), c.n AS b, 0 AS a
+    FROM landings l JOIN counts c ON c.source_file = l.source_file AND c.landed_at = l.earlier)
+SELECT source_file, landed_at, {EVENT_COLUMN_LIST}, sum(b)::BIGINT AS copies_before, sum(a)::BIGINT AS copies_after
+FROM sides GROUP BY source_file, landed_at, {EVENT_COLUMN_LIST} HAVING sum(b) <> sum(a)
+"""

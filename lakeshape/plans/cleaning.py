@@ -16,7 +16,9 @@ from lakeshape.functions.numbers import cast_text
 from lakeshape.operators.reshape import reshape
 from lakeshape.operators.rules import check_rules
 from lakeshape.plans.reference_sql import clean_sql
+from lakeshape.operators.spellings import replace_spellings, replaced_spellings
 from lakeshape.schema import DECIMAL_LAYOUT, EVENT_COLUMNS, LEGACY_LAYOUT, CleanLayout
+from lakeshape.sources.storage import work_folder
 from lakeshape.sources.tables import TableFolder
 
 
@@ -127,3 +129,29 @@ def clean_composite_first_delivery(spark: SparkSession, tables_dir: str) -> Data
 
 CLEAN_COMPOSITE_FIRST_DELIVERY_SQL = clean_sql("(SELECT DISTINCT " + ", ".join(
     f'"{c}"' for c in EVENT_COLUMNS) + " FROM composite_events)")
+
+
+# Text columns of the clean table whose values people type: all but the ids and the rule's own names.
+SPELT_COLUMNS = [c for c in LEGACY_LAYOUT.columns[3:] if c not in LEGACY_LAYOUT.types]
+
+
+def unify_attribute_spellings(spark: SparkSession, tables_dir: str, replaced_target: str | None = None) -> DataFrame:
+    """The clean composite table with one spelling per value in each text column.
+
+    Variants that differ in case or outer spaces become the spelling found in the
+    most rows. What was replaced is written to ``replaced_target`` (by default a
+    new folder under the session's checkpoint directory) with its column,
+    replacement and row count.
+    """
+    clean = clean_composite(spark, tables_dir)
+    target = replaced_target or work_folder(spark, "replaced_spellings")
+    replaced_spellings(clean, SPELT_COLUMNS).write.parquet(target)
+    return replace_spellings(clean, spark.read.parquet(target))
+
+
+UNIFY_ATTRIBUTE_SPELLINGS_SQL = f"WITH clean AS ({CLEAN_COMPOSITE_SQL}),\n" + ",\n".join(
+    f"s{i} AS (SELECT v, first_value(v) OVER (PARTITION BY lower(trim(v, ' ')) ORDER BY n DESC, v) AS best "
+    f'FROM (SELECT "{c}" AS v, count(*) AS n FROM clean GROUP BY 1))' for i, c in enumerate(SPELT_COLUMNS)
+) + "\nSELECT " + ", ".join(
+    f's{SPELT_COLUMNS.index(c)}.best AS "{c}"' if c in SPELT_COLUMNS else f'clean."{c}"' for c in LEGACY_LAYOUT.columns
+) + " FROM clean " + " ".join(f'JOIN s{i} ON s{i}.v = clean."{c}"' for i, c in enumerate(SPELT_COLUMNS))

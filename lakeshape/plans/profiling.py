@@ -10,17 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.functions.numbers import (
-    DECIMAL_NUMBER_PATTERN, has_fraction, is_out_of_range, legacy_smallint,
-)
+from lakeshape.functions.numbers import has_fraction, is_legacy_number, is_out_of_range, legacy_smallint
 from lakeshape.operators import clean as C
 from lakeshape.operators import profile as P
 from lakeshape.operators.joins import join_small
 from lakeshape.operators.reshape import reshape
-from lakeshape.operators.rules import CATEGORY, DESCRIPTION, category_layouts, check_rules, layout_table
+from lakeshape.operators.rules import CATEGORY, DESCRIPTION, category_layouts, check_rules, layout_table, normalise_rules
 from lakeshape.plans.reference_sql import legacy_smallint as sql_smallint
 from lakeshape.plans.reference_sql import q, reshape_select, rules_cte
-from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS, LANDING_COLUMNS, SLOT_COLUMNS, SMALLINT_COLUMNS, TEXT_LAYOUT
+from lakeshape.schema import EVENT_COLUMNS, LANDING_COLUMNS, SLOT_COLUMNS, SMALLINT_COLUMNS, TEXT_LAYOUT
 from lakeshape.sources.tables import TableFolder
 
 
@@ -122,14 +120,11 @@ def _matched(spark: SparkSession, tables_dir: str):
 
 
 def slot_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category and slot: its attribute, matched rows, filled rows and distinct values."""
+    """Per category and slot: its attribute, matched rows, filled rows and distinct values; 0 for categories without events."""
     matched, rules = _matched(spark, tables_dir)
     per_category = matched.groupBy(CATEGORY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count(s).alias(f"f{n}") for n, s in enumerate(SLOT_COLUMNS, start=1)],
+        F.count(F.lit(1)).alias("rows"), F.array(*[F.count(s) for s in SLOT_COLUMNS]).alias("filled")
     )
-    stacked = ", ".join(f"{n}, f{n}" for n in range(1, 11))
-    filled = per_category.selectExpr(CATEGORY, "rows", f"stack(10, {stacked}) AS (slot, filled)")
     slot_values = matched.select(CATEGORY, *[F.col(s).alias(str(n)) for n, s in enumerate(SLOT_COLUMNS, start=1)])
     distinct = (
         slot_values.unpivot([CATEGORY], [str(n) for n in range(1, 11)], "slot", "value")
@@ -138,35 +133,27 @@ def slot_usage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(CATEGORY, "slot").agg(F.count(F.lit(1)).alias("distinct_values"))
         .select(CATEGORY, F.col("slot").cast("int").alias("slot"), "distinct_values")
     )
-    layouts = category_layouts(rules)
+    slots = normalise_rules(rules).select(CATEGORY).distinct().select(CATEGORY, F.explode(F.sequence(F.lit(1), F.lit(10))).alias("slot"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
     return (
-        filled.withColumn("slot", F.col("slot").cast("int"))
-        .join(distinct, [CATEGORY, "slot"], "left")
-        .join(layouts, [CATEGORY, "slot"], "left")
-        .select(CATEGORY, "slot", "attribute", F.col("rows").cast("bigint").alias("rows"),
-                F.col("filled").cast("bigint").alias("filled"),
-                F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
+        slots.join(category_layouts(rules), [CATEGORY, "slot"], "left")
+        .join(per_category, CATEGORY, "left").join(distinct, [CATEGORY, "slot"], "left")
+        .select(CATEGORY, "slot", "attribute", count(F.col("rows")).alias("rows"),
+                count(F.get("filled", F.col("slot") - 1)).alias("filled"), count(F.col("distinct_values")).alias("distinct_values"))
     )
 
 
 def attribute_numeric_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category and used clean attribute: present values, numeric-form values and share."""
-    folder = TableFolder(spark, tables_dir)
-    rules = folder.read("event_rules")
-    n = check_rules(rules)
-    shaped = reshape(folder.read("composite_events"), rules, TEXT_LAYOUT, validate=False, rule_rows=n)
-    aggs = []
-    for i, a in enumerate(CLEAN_ATTRIBUTES):
-        aggs += [F.count(a).alias(f"p{i}"), F.count_if(F.col(a).rlike(DECIMAL_NUMBER_PATTERN)).alias(f"n{i}")]
-    stacked = ", ".join(f"'{a}', p{i}, n{i}" for i, a in enumerate(CLEAN_ATTRIBUTES))
-    counts = shaped.groupBy(CATEGORY).agg(*aggs).selectExpr(
-        CATEGORY, f"stack({len(CLEAN_ATTRIBUTES)}, {stacked}) AS (attribute, present, numeric)"
-    )
-    used = category_layouts(rules).select(CATEGORY, "attribute").distinct()
-    return counts.join(used, [CATEGORY, "attribute"], "inner").select(
-        CATEGORY, "attribute", F.col("present").cast("bigint").alias("present"),
-        F.col("numeric").cast("bigint").alias("numeric"),
-        F.when(F.col("present") > 0, F.col("numeric") / F.col("present")).cast("double").alias("share"),
+    """Per category and attribute of its layout: present values, those the legacy cast takes for numbers, and their share.
+
+    Categories without events have 0 values and a null share.
+    """
+    matched, rules = _matched(spark, tables_dir)
+    numeric = lambda slot: F.count_if(is_legacy_number(slot))
+    counts = matched.groupBy(CATEGORY).agg(F.array(*map(F.count, SLOT_COLUMNS)).alias("present"), F.array(*map(numeric, SLOT_COLUMNS)).alias("numeric"))
+    of_slot = lambda counted: F.coalesce(F.get(counted, F.col("slot") - 1), F.lit(0)).cast("bigint").alias(counted)
+    return category_layouts(rules).join(counts, CATEGORY, "left").select(CATEGORY, "attribute", of_slot("present"), of_slot("numeric")).withColumn(
+        "share", F.when(F.col("present") > 0, F.col("numeric") / F.col("present")).cast("double")
     )
 
 
@@ -231,27 +218,27 @@ m AS (SELECT e.*, r.event_category, r.a1, r.a2, r.a3, r.a4, r.a5, r.a6, r.a7, r.
       FROM composite_events e JOIN rules r ON e.event_descr = r.event_description),
 lay AS (SELECT DISTINCT event_category, unnest(range(1, 11)) AS slot,
                unnest([a1, a2, a3, a4, a5, a6, a7, a8, a9, a10]) AS attribute FROM rules),
-cats AS (SELECT event_category, count(*) AS rows FROM m GROUP BY 1),
+cats AS (SELECT r.event_category, count(m.event_category) AS rows FROM (SELECT DISTINCT event_category FROM rules) r
+         LEFT JOIN m ON m.event_category = r.event_category GROUP BY 1),
 """ + ",\n".join(
     f"s{n} AS (SELECT event_category, {n} AS slot, count(event_attr{n}) AS filled, "
     f"count(DISTINCT event_attr{n}) AS distinct_values FROM m GROUP BY 1)"
     for n in range(1, 11)
 ) + """
-SELECT s.event_category, s.slot::INT AS slot, l.attribute, c.rows, s.filled, s.distinct_values
-FROM (""" + " UNION ALL ".join(f"SELECT * FROM s{n}" for n in range(1, 11)) + """) s
-JOIN cats c USING (event_category)
-LEFT JOIN (SELECT * FROM lay WHERE attribute IS NOT NULL) l ON l.event_category = s.event_category AND l.slot = s.slot
+SELECT c.event_category, n.slot::INT AS slot, l.attribute, c.rows, coalesce(s.filled, 0) AS filled,
+       coalesce(s.distinct_values, 0) AS distinct_values
+FROM cats c CROSS JOIN (SELECT unnest(range(1, 11)) AS slot) n
+LEFT JOIN (""" + " UNION ALL ".join(f"SELECT * FROM s{n}" for n in range(1, 11)) + """) s ON s.event_category = c.event_category AND s.slot = n.slot
+LEFT JOIN (SELECT * FROM lay WHERE attribute IS NOT NULL) l ON l.event_category = c.event_category AND l.slot = n.slot
 """
-_DEC = "'^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$'"
 ATTRIBUTE_NUMERIC_SHARE_SQL = f"""
-{_RESHAPED},
-used AS (SELECT DISTINCT event_category, unnest([a1, a2, a3, a4, a5, a6, a7, a8, a9, a10]) AS attribute FROM rules),
-counts AS (""" + " UNION ALL ".join(
-    f"SELECT event_category, '{a}' AS attribute, count({a}) AS present, "
-    f"count(*) FILTER (WHERE regexp_matches({a}, {_DEC})) AS numeric FROM shaped GROUP BY 1"
-    for a in CLEAN_ATTRIBUTES
-) + """)
-SELECT c.event_category, c.attribute, c.present, c.numeric,
-       CASE WHEN c.present > 0 THEN c.numeric / c.present END AS share
-FROM counts c JOIN used u ON u.event_category = c.event_category AND u.attribute = c.attribute
+WITH rules AS ({rules_cte()}),
+lay AS (SELECT DISTINCT event_category, unnest([a1, a2, a3, a4, a5, a6, a7, a8, a9, a10]) AS attribute,
+               unnest(range(1, 11)) AS slot FROM rules),
+vals AS (SELECT r.event_category, unnest(range(1, 11)) AS slot, unnest([{", ".join(f"e.event_attr{n}" for n in range(1, 11))}]) AS v
+         FROM composite_events e JOIN rules r ON e.event_descr = r.event_description),
+counts AS (SELECT event_category, slot, count(v) AS present, count(*) FILTER (WHERE regexp_matches(v, {_NUM})) AS numeric FROM vals GROUP BY 1, 2)
+SELECT l.event_category, l.attribute, coalesce(present, 0) AS present, coalesce(numeric, 0) AS numeric,
+       CASE WHEN present > 0 THEN numeric / present END AS share
+FROM lay l LEFT JOIN counts c ON c.event_category = l.event_category AND c.slot = l.slot WHERE l.attribute IS NOT NULL
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.numbers import legacy_smallint
 from lakeshape.operators import reshape as RS
 from lakeshape.operators.clean import fill_nulls
-from lakeshape.operators.rules import check_rules
+from lakeshape.operators.rules import check_rules, check_unique_descriptions
 from lakeshape.plans.reference_sql import legacy_smallint as sql_smallint
 from lakeshape.plans.reference_sql import q, reshape_select, rules_cte
 from lakeshape.schema import LANDING_COLUMNS, TEXT_LAYOUT
@@ -18,10 +18,10 @@ from lakeshape.sources.tables import TableFolder
 COUNT_COLUMNS = ["Days", "PAY_DAY_SUPPLY_CNT", "PAYABLE_QTY"]
 
 
-def _events_and_rules(spark: SparkSession, tables_dir: str, feed: str = "composite_events"):
+def _events_and_rules(spark: SparkSession, tables_dir: str, check=check_rules):
     folder = TableFolder(spark, tables_dir)
     rules = folder.read("event_rules")
-    return folder.read(feed), rules, check_rules(rules)
+    return folder.read("composite_events"), rules, check(rules)
 
 
 def reshape_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,13 +38,13 @@ def reshape_events_keep_unmatched(spark: SparkSession, tables_dir: str) -> DataF
 
 def lookup_event_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing row with its normalised category added (null when no rule matches)."""
-    events, rules, n = _events_and_rules(spark, tables_dir)
+    events, rules, n = _events_and_rules(spark, tables_dir, check_unique_descriptions)
     return RS.lookup_category(events, rules, validate=False, rule_rows=n)
 
 
 def events_of_category(spark: SparkSession, tables_dir: str, category: str = "rx_paid") -> DataFrame:
     """Raw landing rows whose rule has the given normalised category."""
-    events, rules, n = _events_and_rules(spark, tables_dir)
+    events, rules, n = _events_and_rules(spark, tables_dir, check_unique_descriptions)
     return RS.events_of_category(events, rules, category, validate=False, rule_rows=n)
 
 

@@ -15,12 +15,16 @@ pruning.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshape.functions.numbers import strict_cast
 from lakeshape.schema import EVENT_COLUMNS
 
 _BOM = "﻿"
@@ -107,6 +111,16 @@ def parse_delimited(files: DataFrame, name_col: str = "source_file", content_col
     return good.select(*[column(i, c) for i, c in enumerate(columns)], F.col("_file").alias(file_col))
 
 
+def typed_records(records: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Text records with the given column types; a record with any value that does not fit is dropped whole.
+
+    Nulls fit every type. Columns without a type stay as they are.
+    """
+    cast = {name: strict_cast(F.col(f"`{name}`"), kind) for name, kind in types.items()}
+    fits = [F.col(f"`{name}`").isNull() | value.isNotNull() for name, value in cast.items()]
+    return records.where(F.forall(F.array(F.lit(True), *fits), lambda fit: fit)).withColumns(cast)
+
+
 def malformed_records(files: DataFrame, name_col: str = "source_file", content_col: str = "content",
                       sep: str = ",") -> DataFrame:
     """Non-blank records whose field count differs from the header's:
@@ -117,23 +131,90 @@ def malformed_records(files: DataFrame, name_col: str = "source_file", content_c
     )
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file, compressed or not, without reading the rest; None for an empty file."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def list_files(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """All data files under a path, sorted."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    return sorted(row.path for row in found.collect())
+
+
+def files_by_header(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """Files grouped by equal header lines; empty files are left out."""
+    with ThreadPoolExecutor(32) as pool:
+        lines = list(pool.map(lambda file: first_line(spark, file), files))
+    groups: dict[str, list[str]] = {}
+    for file, line in zip(files, lines):
+        if line is not None:
+            groups.setdefault(line.removeprefix(_BOM), []).append(file)
+    return list(groups.values())
+
+
+def union_by_name(parts: list[DataFrame], last: Sequence[str | None] = ()) -> DataFrame:
+    """All rows; columns in the order in which they first appear, with those in ``last`` at the end."""
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = [c for c in df.columns if c not in last] + [c for c in last if c in df.columns]
+    return df.select(*[F.col(f"`{c}`") for c in names])
+
+
 def read_delimited_files(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None,
                          sep: str = ",", file_col: str | None = "source_file", schema: T.StructType | None = None,
                          **options) -> DataFrame:
-    """Read delimited files with a header, dropping malformed records.
+    """Read delimited files, each by its own header, dropping malformed records.
 
     Columns are taken by header name: ``columns``, else those of ``schema``, else
-    all; a name that the header lacks gives null. They are text unless ``schema``
-    has another type, and a record whose field does not fit its type is malformed.
-    The files of one dataset share a header; one that differs fails the read.
+    all that any file has; a name that a file's header lacks gives null. They are
+    text unless ``schema`` has another type, and a record whose field does not fit
+    its type is malformed. Files with equal headers are read together, so the
+    number of scans is that of the different headers.
 
     Column pruning is off for the parser, so a record with a wrong field count
     is dropped whatever columns a later step reads. Records end with their line,
     so large files are read by many tasks; ``multiLine="true"`` allows line ends
     in quoted fields, at one task a file. Quotes are escaped by doubling them, as
-    RFC 4180 says; an empty field, quoted or not, is null. ``file_col`` adds the
-    name of each row's file.
+    RFC 4180 says; an empty field, quoted or not, is null. Columns that folder
+    names hold (name=value) are kept as text. ``file_col`` adds the name of each
+    row's file.
+    """
+    groups = files_by_header(spark, list_files(spark, path))
+    if len(groups) < 2:
+        return _read_alike(spark, path, columns, sep, file_col, schema, options)
+    if isinstance(path, str) and not set("*?[{") & set(path):
+        options = {"basePath": path, **options}
+    return union_by_name([_read_alike(spark, files, columns, sep, file_col, schema, options) for files in groups], [file_col])
+
+
+def read_mixed_files(spark: SparkSession, path: str, columns: Sequence[str] | None = None, file_col: str | None = "source_file",
+                     format_col: str = "file_format") -> DataFrame:
+    """Read the CSV and TSV files of a folder into one table, each by its own suffix and header.
+
+    ``format_col`` says which of the two a row comes from; other files are left alone.
     """
+    files = list_files(spark, path)
+    parts = []
+    for name, sep in (("csv", ","), ("tsv", "\t")):
+        if mine := [file for file in files if re.search(rf"\.{name}(\.[a-z0-9]+)?$", file, re.IGNORECASE)]:
+            found = [_read_alike(spark, alike, columns, sep, file_col, None, {"basePath": path}) for alike in files_by_header(spark, mine)]
+            parts += [part.withColumn(format_col, F.lit(name)) for part in found]
+    if not parts:
+        raise ValueError(f"no CSV or TSV file with a header under {path}")
+    return union_by_name(parts, [file_col, format_col])
+
+
+def _read_alike(spark: SparkSession, path: str | list[str], columns: Sequence[str] | None, sep: str,
+                file_col: str | None, schema: T.StructType | None, options: dict[str, str]) -> DataFrame:
+    """Read files that share a header."""
     opts = {
         "header": "true", "sep": sep, "mode": "DROPMALFORMED", "columnPruning": "false",
         "escape": '"', "quote": '"', "enforceSchema": "false",
@@ -143,7 +224,10 @@ def read_delimited_files(spark: SparkSession, path: str | list[str], columns: Se
     # Without partition discovery the columns are those of the header alone.
     header = spark.read.options(**{**opts, "recursiveFileLookup": "true"}).csv(path).columns
     types = {f.name: f.dataType for f in schema or ()}
-    df = spark.read.options(**opts).schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])).csv(path)
+    read_as = lambda names: spark.read.options(**opts).schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])).csv(path)
+    df = read_as(header)
+    if len(df.columns) > len(header):  # folder names such as day=007 hold columns, which are text as well
+        df = read_as(df.columns)
     wanted = list(columns or types or header)
 
     def column(name: str) -> Column:

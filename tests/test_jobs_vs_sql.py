@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck
 from lakeshape.operators.rules import InvalidRulesError
-from lakeshape.plans import audit, cleaning, profiling, reports, reshaping, rulebook
+from lakeshape.plans import audit, cleaning, profiling, reports, reshaping, rulebook, supply
 
 # (job, reference SQL, whether the job validates the rule table first)
 CASES = [
@@ -38,6 +38,10 @@ CASES = [
     (profiling.overflow_amounts, profiling.OVERFLOW_AMOUNTS_SQL, True),
     (profiling.slot_usage_profile, profiling.SLOT_USAGE_PROFILE_SQL, True),
     (profiling.attribute_numeric_share, profiling.ATTRIBUTE_NUMERIC_SHARE_SQL, True),
+    (supply.drug_supply_episodes, supply.DRUG_SUPPLY_EPISODES_SQL, True),
+    (supply.rejected_refill_outcomes, supply.REJECTED_REFILL_OUTCOMES_SQL, True),
+    (cleaning.unify_attribute_spellings, cleaning.UNIFY_ATTRIBUTE_SPELLINGS_SQL, True),
+    (audit.relanded_file_changes, audit.RELANDED_FILE_CHANGES_SQL, False),
     (audit.exact_duplicate_rows, audit.EXACT_DUPLICATE_ROWS_SQL, False),
     (audit.resent_rows, audit.RESENT_ROWS_SQL, False),
     (audit.dedupe_events, audit.DEDUPE_EVENTS_SQL, False),
