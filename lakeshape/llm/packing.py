@@ -30,7 +30,7 @@ WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65536
 END_OF_DOCUMENT = 1
 #: Bytes of text encoded at once, and bytes of words kept with their ids; in memory, both take several times as much.
-SLICE, KNOWN_WORDS = 2 << 20, 6 << 20
+SLICE, KNOWN_WORDS = 4 << 20, 8 << 20
 #: A comma or full stop that ends a word is a token of its own.
 CLOSING = re.compile(rb"(?<=[a-z])([,.])(?=[ \n])")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step_group long"
