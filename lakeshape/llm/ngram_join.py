@@ -3,7 +3,9 @@
 Two sets can only be similar enough if they share one of their rarest n-grams,
 so documents are joined on those alone:
 
-1. n-grams are counted over all documents in a table of fixed size, whose counts put each set in one rare-first order;
+1. n-grams are counted over all documents in a table of fixed size, whose counts put each set in one rare-first order.
+   In large corpora other n-grams in the same counter hide middling counts, so n-grams that many sets turn out to have
+   among their rarest are put last in a second round;
 2. documents with equal sets become one class, and classes that share an n-gram of their prefixes fall into one cluster;
 3. in a cluster, pairs pass a length, a positional and a suffix filter before their sets are compared, once per pair.
 
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +47,8 @@ FREQUENT, PARTS = 300, 64
 #: Classes that share an n-gram are paired one by one up to so many.
 NEIGHBOURS = 16
 PAIR, LINK, PART = range(3)
+#: Bits that mark the n-grams put last, by the low bits of their hashes; one more marked by chance costs nothing.
+MARKS, MARKS_CHUNK = 1 << 26, 1 << 15
 #: Odd multipliers for the words of an n-gram, by their place.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -109,16 +114,40 @@ def signature(members: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(members.tobytes()))))
 
 
+def crowded_marks(described: DataFrame) -> np.ndarray:
+    """Marks for the n-grams that more than ``NEIGHBOURS`` rows have in their prefix; of fixed size, whatever the input."""
+    tokens = described.select(F.explode("prefix").alias("token")).groupBy("token").count().where(F.col("count") > NEIGHBOURS)
+    at = F.pmod("token", F.lit(MARKS))
+    marks = tokens.groupBy(F.floor(at / MARKS_CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(F.pmod(at, F.lit(MARKS_CHUNK))).alias("bits"))
+    table = np.zeros((MARKS // MARKS_CHUNK, MARKS_CHUNK // 8), np.uint8)
+    for chunk, bits in saved(marks, "ngram-join").toLocalIterator():
+        table[chunk] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def marked(marks: np.ndarray, members: np.ndarray) -> np.ndarray:
+    at = members % np.uint64(MARKS)
+    return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
+
+
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document what :func:`ranked` gives, with n-grams that crowd the prefixes of a first round put last."""
+    counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
+    none = docs.sparkSession.sparkContext.broadcast(np.zeros(MARKS // 8, np.uint8))
+    marks = docs.sparkSession.sparkContext.broadcast(crowded_marks(ranked(docs, size, percent, counts, none)))
+    return ranked(docs, size, percent, counts, marks)
+
+
+def ranked(docs: DataFrame, size: int, percent: int, known: Broadcast[np.ndarray], last: Broadcast[np.ndarray]) -> DataFrame:
     """Per document: ``n_shingles``, the signature ``class`` of its set (null if empty) and its rarest n-grams.
 
     These stand in ``prefix``, or in ``frequent`` if many documents have them. ``need``: how many of them a similar set
-    shares, or as many as it is asked for itself, if fewer.
+    shares, or as many as it is asked for itself, if fewer. ``known``: the counts of :func:`frequencies`; ``last``: marks of
+    n-grams that count as less rare than all others.
     """
-    known = docs.sparkSession.sparkContext.broadcast(frequencies(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = known.value
+        counts, marks = known.value, last.value
         often = FREQUENT + counts.mean() + 10 * np.sqrt(counts.mean())
         seen: set[int] = set()
         for batch in slices(batches, limit=SPLIT):
@@ -130,10 +159,10 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     members = members[:0]
                 seen.add(known_as)
                 times = counts[members % np.uint64(COUNTERS)]
-                first = np.lexsort((members, times))[: prefix_length(len(members), percent, shared_members(len(members)))]
-                rare = np.count_nonzero(times[first] < often)
-                prefixes.append(members[first[:rare]].astype(np.int64))
-                frequent.append(members[first[rare:]].astype(np.int64))
+                first = np.lexsort((members, times, marked(marks, members)))[: prefix_length(len(members), percent, shared_members(len(members)))]
+                rare = times[first] < often
+                prefixes.append(members[first[rare]].astype(np.int64))
+                frequent.append(members[first[~rare]].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
