@@ -203,6 +203,20 @@ def test_similar_groups_against_brute_force(docs, rows, block):
     assert by_id(ngram_join.similar_groups(docs, block=block)) == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_phrases_hidden_by_full_counters_do_not_crowd_the_prefixes(spark):
+    """With equal counts for all n-grams, as in a full table, a phrase that all texts share must not connect them."""
+    rng = random.Random(11)
+    own = lambda: " ".join(f"w{rng.randrange(10**9)}" for _ in range(50))
+    docs = spark.createDataFrame([(i, f"{own()} we thank all our readers for their letters {own()}".encode()) for i in range(60)], "doc_id long, text binary")
+    share = lambda table: spark.sparkContext.broadcast(table)
+    counts, none = share(np.zeros(ngram_join.COUNTERS, np.uint32)), share(np.zeros(ngram_join.MARKS // 8, np.uint8))
+    first = ngram_join.ranked(docs, 4, 85, counts, none)
+    marks = ngram_join.crowded_marks(first)
+    second = ngram_join.ranked(docs, 4, 85, counts, share(marks))
+    most = lambda ranked: max(row["count"] for row in ranked.selectExpr("explode(prefix) token").groupBy("token").count().collect())
+    assert most(first) > ngram_join.NEIGHBOURS >= most(second)
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 24))
