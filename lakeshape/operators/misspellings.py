@@ -43,7 +43,8 @@ def nearest_texts(texts: DataFrame, known: DataFrame, errors: int) -> DataFrame:
     rest = texts.where(possible).join(known, "text", "left_anti")
     # few bytes become many rows here, so small tables are spread over more tasks than their size asks for
     hashed = lambda side, name, tasks: side.repartition(tasks, "text").select(F.col("text").alias(name), F.explode(shortened(F.col("text"), errors)).alias("hash"))
-    pairs = hashed(rest, "text", -(-rest.count() // TEXTS) or 1).join(hashed(known, "known", -(-limits.n // TEXTS)), "hash").select("text", "known").distinct()
+    # their size is estimated from the texts alone, so without the hint one side could be broadcast with all its hashes
+    pairs = hashed(rest, "text", -(-rest.count() // TEXTS) or 1).hint("merge").join(hashed(known, "known", -(-limits.n // TEXTS)), "hash").select("text", "known").distinct()
     near = pairs.withColumn("distance", F.levenshtein("text", "known", errors)).where("distance >= 0")
     least = F.min("distance").over(Window.partitionBy("text"))
     return exact.union(near.withColumn("least", least).where("distance = least").select("text", "known", "distance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+from lakeshape.operators.misspellings import nearest_texts
 from lakeshape.plans.keyed import match_keyed_events
 
 
@@ -39,3 +40,11 @@ def test_nearest_rules_against_all_pairs(spark, scratch_dir):
         categories = {c and c.lower().replace(" ", "_") for _, _, c in best}
         expected.append((i, text, least if best else None, len(best), best[0][1] if len(best) == 1 else None, min(categories) if len(categories) == 1 else None))
     assert sorted(map(tuple, match_keyed_events(spark, scratch_dir).collect())) == expected
+
+
+def test_shortened_texts_are_not_broadcast(spark):
+    """A few bytes of text become many hashes, which must not pass through the driver."""
+    texts = spark.createDataFrame([("scan of hip",), ("scna of knee",)], "text string")
+    known = spark.createDataFrame([("scan of hip",), ("scan of knee",)], "text string")
+    plan = nearest_texts(texts, known, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [hash" in plan and "BroadcastHashJoin [hash" not in plan
