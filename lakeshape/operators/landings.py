@@ -2,8 +2,9 @@
 
 A landing row carries the file it came in (source_file) and when that file
 landed (landed_at). Files can be re-sent, and rows can repeat inside one file
-or across files. Everything here is a grouped aggregate (partial per task,
-then merged), so a hot group costs one row per task before the shuffle.
+or across files. Few rows of a feed repeat, so grouping whole rows before they
+are shuffled would only fill a task's memory with nearly all that it reads.
+They are dealt out by a hash of their values instead, once, and then grouped.
 """
 
 from __future__ import annotations
@@ -21,13 +22,22 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def _dealt(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with the hash of their ``key`` values as ``_key_hash``, those with the same hash in one task.
+
+    Grouping by ``_key_hash`` and the key then needs no further shuffle.
+    """
+    return df.withColumn("_key_hash", F.xxhash64(*[_q(c) for c in key])).repartition("_key_hash")
+
+
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (null equals null) with at least two members,
     with copies = group size."""
     cols = [_q(c) for c in df.columns]
     return (
-        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        _dealt(df, df.columns).groupBy("_key_hash", *cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
+        .drop("_key_hash")
         .withColumn("copies", F.col("copies").cast("bigint"))
     )
 

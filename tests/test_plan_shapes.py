@@ -32,3 +32,10 @@ def test_no_pairing_of_all_rows(spark, sf001, name, job):
     if name in CLEAN_FAMILY:
         assert "hashpartitioning" not in plan
         assert "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("name", ["exact_duplicate_rows"])
+def test_repeats_are_grouped_after_a_single_shuffle(spark, sf001, name):
+    """Nearly all rows differ, so grouping them before the shuffle would hold a task's whole input in memory."""
+    before, _, after = _plan(getattr(audit, name)(spark, sf001)).partition("Exchange hashpartitioning")
+    assert "Aggregate" in before and after and "Aggregate" not in after and "Exchange" not in after
