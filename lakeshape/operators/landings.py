@@ -59,7 +59,7 @@ def first_delivery(df: DataFrame, key: Sequence[str] = EVENT_COLUMNS) -> DataFra
     """One row per distinct ``key``: its values plus source_file and landed_at of the
     earliest delivery (ties by the smaller file name). Idempotent."""
     first = F.min(F.struct("landed_at", "source_file")).alias("_first")
-    return df.groupBy(*[_q(c) for c in key]).agg(first).select(
+    return _dealt(df, key).groupBy("_key_hash", *[_q(c) for c in key]).agg(first).select(
         *[_q(c) for c in key], F.col("_first.source_file").alias("source_file"),
         F.col("_first.landed_at").alias("landed_at"),
     )
