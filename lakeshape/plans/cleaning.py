@@ -115,8 +115,7 @@ def clean_composite_first_delivery(spark: SparkSession, tables_dir: str) -> Data
     """Clean rows of the composite feed with each repeated or re-sent event kept once.
 
     Events equal in all 20 event columns are one event; its first delivery is
-    cleaned. The de-duplication is one grouped aggregate (partial per task), so
-    a hot group of copies costs one row per task before the shuffle.
+    cleaned. The de-duplication shuffles each event once, by a hash of its values.
     """
     from lakeshape.operators.landings import first_delivery
 
