@@ -46,11 +46,12 @@ def resent_rows(df: DataFrame, key: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Rows equal in ``key`` that arrived under two or more source files:
     the key values, files (distinct source files) and first_landed_at."""
     return (
-        df.groupBy(*[_q(c) for c in key]).agg(
+        _dealt(df, key).groupBy("_key_hash", *[_q(c) for c in key]).agg(
             F.count_distinct("source_file").alias("files"),
             F.min("landed_at").alias("first_landed_at"),
         )
         .where(F.col("files") >= 2)
+        .drop("_key_hash")
         .withColumn("files", F.col("files").cast("bigint"))
     )
 

@@ -34,7 +34,7 @@ def test_no_pairing_of_all_rows(spark, sf001, name, job):
         assert "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
-@pytest.mark.parametrize("name", ["exact_duplicate_rows", "dedupe_events"])
+@pytest.mark.parametrize("name", ["exact_duplicate_rows", "resent_rows", "dedupe_events"])
 def test_repeats_are_grouped_after_a_single_shuffle(spark, sf001, name):
     """Nearly all rows differ, so grouping them before the shuffle would hold a task's whole input in memory."""
     before, _, after = _plan(getattr(audit, name)(spark, sf001)).partition("Exchange hashpartitioning")
