@@ -317,3 +317,18 @@ def test_one_large_delimited_file_is_read_by_many_tasks(spark, scratch_dir):
         assert df.rdd.getNumPartitions() > 4 and df.distinct().count() == 20000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_with_equal_headers_are_listed_once(spark, tmp_path, monkeypatch):
+    """One file tells the columns, also those in folder names; only the read itself lists all."""
+    from pyspark.sql import DataFrameReader
+    from lakeshape.sources.delimited import read_mixed_files
+
+    for day in range(5):
+        (tmp_path / f"day=00{day}").mkdir()
+        (tmp_path / f"day=00{day}" / "part.csv").write_text(f"a,b\n{day},x\n")
+    listed, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, *args, **options: listed.append(len(path)) or read(self, path, *args, **options))
+    rows = read_mixed_files(spark, str(tmp_path), file_col=None).select("a", "b", "day").collect()
+    assert sorted(map(tuple, rows)) == [(str(day), "x", f"00{day}") for day in range(5)]
+    assert listed.count(5) == 1
