@@ -6,7 +6,7 @@ so documents are joined on those alone:
 1. n-grams are counted over all documents in a table of fixed size, whose counts put each set in one rare-first order.
    In large corpora other n-grams in the same counter hide middling counts, so n-grams that many sets turn out to have
    among their rarest are put last in a second round;
-2. documents with equal sets become one class, and classes that share an n-gram of their prefixes fall into one cluster;
+2. documents with equal sets become one class, and classes that share enough n-grams of their prefixes fall into one cluster;
 3. in a cluster, pairs pass a length, a positional and a suffix filter before their sets are compared, once per pair.
 
 Groups need links, not all pairs: a pair already joined by other links is not
@@ -42,11 +42,11 @@ COUNTERS, CHUNK = 1 << 22, 1 << 12
 #: Bytes of texts that a task splits into words at once.
 SPLIT = 2 << 20
 #: N-grams are frequent if counted so much more often than the mean, and than chance lets counters differ; the classes that
-#: hold one are dealt into so many parts.
+#: hold a common one are dealt into so many parts.
 FREQUENT, PARTS = 300, 64
 #: Classes that share an n-gram are paired one by one up to so many.
 NEIGHBOURS = 16
-PAIR, LINK, PART = range(3)
+PAIR, CROWDED = range(2)
 #: Bits that mark the n-grams put last, by the low bits of their hashes; one more marked by chance costs nothing.
 MARKS, MARKS_CHUNK = 1 << 26, 1 << 15
 #: Odd multipliers for the words of an n-gram, by their place.
@@ -261,58 +261,67 @@ def join_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def compare_prefixes(described: DataFrame) -> DataFrame:
-    """Classes that share an n-gram of their prefixes, as rows ``kind, a, b, need``.
+    """Classes that share a rare n-gram of their prefixes, as rows ``kind, a, b, need``.
 
-    ``pair``: both have one rare n-gram in common; they can only be similar if they have ``need`` of them. ``link``: both
-    have an n-gram that more than ``NEIGHBOURS`` classes share, whose pairs are not listed but go to one cluster.
-    ``part``: class ``a`` is the smallest of its part for the frequent n-gram ``b``.
+    ``pair``: both have the n-gram, and can only be similar if they share ``need`` of them. ``crowded``: class ``a`` has the
+    n-gram ``b``, which more classes share than are paired one by one.
     """
-    salted = lambda name, salt: F.transform(name, lambda token: F.struct(token.alias("token"), salt.alias("part")))
-    parts = F.concat(salted("prefix", F.lit(0)), salted("frequent", F.pmod("class", F.lit(PARTS)).cast("int") + 1))
-    tokens = described.where("class is not null").select("class", "need", F.explode(parts).alias("of"))
-    keys = ["token", "part"]
-    tokens = tokens.select("of.token", "of.part", "class", "need").repartition(*keys).sortWithinPartitions(*keys, "class")
+    tokens = described.where("class is not null").select(F.explode("prefix").alias("token"), "class", "need")
+    tokens = tokens.repartition("token").sortWithinPartitions("token", "class")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 6  # the last rows of the batch before: token, part, class, need, place, smallest class
+        held = [np.zeros(0, np.int64)] * 4  # the last rows of the batch before: token, class, need, place among the token's classes
         for batch in batches:
-            token, part, cls, need = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
+            token, cls, need = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
             old = len(held[0])
-            same = np.concatenate([[False], (token[1:] == token[:-1]) & (part[1:] == part[:-1])])
+            same = np.concatenate([[False], token[1:] == token[:-1]])
             new = ~(same & np.concatenate([[False], cls[1:] == cls[:-1]]))
             new[:old] = True
-            place, hub = np.zeros(len(token), np.int64), cls.copy()
-            place[:old], hub[:old] = held[4], held[5]
-            token, part, cls, need, same, place, hub = (x[new] for x in (token, part, cls, need, same, place, hub))
+            place = np.zeros(len(token), np.int64)
+            place[:old] = held[3]
+            token, cls, need, same, place = (x[new] for x in (token, cls, need, same, place))
             index = np.arange(len(token))
             start = np.maximum.accumulate(np.where(same & (index > 0), 0, index))
             fresh = index >= old
             place[fresh] = (index - start + place[start])[fresh]
-            hub[fresh] = hub[start][fresh]
             rows = []
             for back in range(1, NEIGHBOURS + 1):
-                at = index[(index >= max(old, back)) & (place >= back) & (place <= NEIGHBOURS) & (part == 0)]
+                at = index[(index >= max(old, back)) & (place >= back) & (place <= NEIGHBOURS)]
                 if not len(at):
                     break
-                rows.append((np.zeros(len(at), np.int64), cls[at], cls[at - back], np.minimum(need[at], need[at - back])))
-            crowded = index[fresh & ((place > NEIGHBOURS) | (part > 0)) & (place > 0)]
-            first = index[fresh & (place == NEIGHBOURS + 1) & (part == 0)]
-            linked = np.concatenate([crowded, *(first - back for back in range(1, NEIGHBOURS + 1))])
-            rows.append((np.ones(len(linked), np.int64), cls[linked], hub[linked], linked * 0))
-            heads = index[fresh & (place == 0) & (part > 0)]
-            rows.append((np.full(len(heads), 2), cls[heads], token[heads], heads * 0))
-            held = [x[-NEIGHBOURS - 1 :] for x in (token, part, cls, need, place, hub)]
+                rows.append((np.full(len(at), PAIR), cls[at], cls[at - back], np.minimum(need[at], need[at - back])))
+            first = index[fresh & (place == NEIGHBOURS + 1)]
+            crowded = np.concatenate([index[fresh & (place > NEIGHBOURS)], *(first - back for back in range(1, NEIGHBOURS + 2))])
+            rows.append((np.full(len(crowded), CROWDED), cls[crowded], token[crowded], need[crowded]))
+            held = [x[-NEIGHBOURS - 1 :] for x in (token, cls, need, place)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["kind", "a", "b", "need"])
 
     return tokens.mapInArrow(run, "kind long, a long, b long, need long")
 
 
-def prefix_links(described: DataFrame) -> DataFrame:
-    """Links ``a, b`` between classes, such that any two similar ones are connected."""
+def prefix_links(described: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between classes, such that any two similar ones are connected.
+
+    Two similar classes share ``need`` n-grams of their prefixes. Half of these are in few classes, which are paired, or more
+    than half are in many. Only classes that hold so many common n-grams are linked by them, so a few phrases that
+    many texts share connect nothing.
+    """
     compared = saved(compare_prefixes(described), "ngram-join")
     pairs = compared.where(f"kind = {PAIR}").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("need").alias("need"))
-    parts = compared.where(f"kind = {PART}").select("a", F.first("a").over(Window.partitionBy("b").orderBy("a")).alias("b"))
-    return pairs.where("n >= need").select("a", "b").union(compared.where(f"kind = {LINK}").select("a", "b")).union(parts)
+    frequent = described.where("class is not null").select("class", F.explode("frequent").alias("token"), "need").distinct()
+    common = compared.where(f"kind = {CROWDED}").select(F.col("a").alias("class"), F.col("b").alias("token"), "need").union(frequent)
+    # a similar set may be smaller, and then shares fewer
+    least = 1 + F.floor(percent * (F.col("need") - 1) / 100)
+    full = common.groupBy("class").agg(F.count("*").alias("n"), F.min("need").alias("need")).where(2 * F.col("n") > least)
+    part = F.pmod("class", F.lit(PARTS))
+    heads = F.first("class").over(Window.partitionBy("token", part).orderBy("class"))
+    linked = saved(common.join(full, "class", "left_semi").select("token", "class", heads.alias("head")), "ngram-join")
+    first = F.first("head").over(Window.partitionBy("token").orderBy("head"))
+    return (
+        pairs.where("2 * n >= need").select("a", "b")
+        .union(linked.select("class", "head"))
+        .union(linked.select("token", "head").distinct().select("head", first))
+    )
 
 
 def packed(texts: DataFrame) -> DataFrame:
@@ -339,7 +348,7 @@ def similar_groups(
     described = saved(describe(texts, size, percent), "ngram-join")
     classes = described.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
 
-    clusters = components(prefix_links(described))
+    clusters = components(prefix_links(described, percent))
     clusters = clusters.select(F.col("node").alias("class"), F.col("root").alias("cluster"))
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))

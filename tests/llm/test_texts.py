@@ -217,6 +217,21 @@ def test_phrases_hidden_by_full_counters_do_not_crowd_the_prefixes(spark):
     assert most(first) > ngram_join.NEIGHBOURS >= most(second)
 
 
+def test_a_few_common_phrases_link_no_documents(spark):
+    """A phrase that stays in the prefixes of many texts joins only those that have most of their n-grams from such phrases."""
+    rng = random.Random(12)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    phrase, shared = words(8), words(100)
+    docs = [(i, f"{words(50)} {phrase} {words(50)}") for i in range(40)] + [(100 + i, f"{shared} {words(2)}") for i in range(40)]
+    docs = spark.createDataFrame([(i, text.encode()) for i, text in docs], "doc_id long, text binary")
+    share = lambda table: spark.sparkContext.broadcast(table)
+    counts, none = share(np.zeros(ngram_join.COUNTERS, np.uint32)), share(np.zeros(ngram_join.MARKS // 8, np.uint8))
+    described = ngram_join.ranked(docs, 4, 85, counts, none)
+    names = {row["class"]: row["doc_id"] for row in described.collect()}
+    linked = {names[node] for link in ngram_join.prefix_links(described, 85).collect() for node in link}
+    assert linked == set(range(100, 140))
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 24))
