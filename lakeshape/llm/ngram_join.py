@@ -29,8 +29,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.graphs import components, saved
-from lakeshape.llm.texts import keyed_texts, read_documents, slices
+from lakeshape.llm.graphs import SMALL_BATCHES, components, configured, saved
+from lakeshape.llm.texts import forget_kept, keyed_texts, read_documents, slices
 
 WORDS = 4
 SIMILARITY_PERCENT = 85
@@ -87,6 +87,7 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How often n-grams occur in all documents, by the low bits of their hashes; of fixed size, whatever the input."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         counts, one = np.zeros(COUNTERS, np.uint32), np.uint32(1)  # adding another type takes several times as long
         for batch in slices(batches, limit=SPLIT):
             for members in ngram_sets(batch.column("text").to_pylist(), size):
@@ -103,7 +104,9 @@ def frequencies(docs: DataFrame, size: int) -> np.ndarray:
         packed = [total.astype(np.uint32).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], ["chunk", "counts"])
 
-    parts = docs.mapInArrow(count, "chunk int, counts binary").repartition("chunk").mapInArrow(add, "chunk int, counts binary").toArrow()
+    summed = docs.mapInArrow(count, "chunk int, counts binary").repartition("chunk").mapInArrow(add, "chunk int, counts binary")
+    with configured(docs.sparkSession, SMALL_BATCHES):
+        parts = summed.toArrow()
     table = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
     for chunk, counts in zip(parts.column("chunk").to_pylist(), parts.column("counts").to_pylist()):
         table[chunk] = np.frombuffer(counts, np.uint32)
@@ -147,6 +150,7 @@ def ranked(docs: DataFrame, size: int, percent: int, known: Broadcast[np.ndarray
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         counts, marks = known.value, last.value
         often = FREQUENT + counts.mean() + 10 * np.sqrt(counts.mean())
         seen: set[int] = set()

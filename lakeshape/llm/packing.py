@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.llm.texts import WordCache, WordEncoder, keyed_texts, load_tokenizer, read_documents, slices, tokenizer_file
+from lakeshape.llm.texts import WordCache, WordEncoder, kept, keyed_texts, load_tokenizer, read_documents, slices, tokenizer_file
 
 WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65536
@@ -75,7 +74,7 @@ class ByteLevelEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
+@kept
 def byte_level_encoder(path: str) -> ByteLevelEncoder:
     """One encoder for all tasks of a Python worker, so that words stay known."""
     return ByteLevelEncoder(path)

@@ -7,13 +7,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from lakeshape.llm import bpe_codec, license_scan, line_quality, ngram_join, packing, passages, quality_classifier, token_counts, vector_dedup
 from lakeshape.llm.chat_format import format_examples, read_back
+from lakeshape.llm.graphs import saved
 from lakeshape.llm.license_rules import signature_rules
-from lakeshape.llm.texts import load_tokenizer, tokenizer_file
+from lakeshape.llm.texts import SLICE_BYTES, forget_kept, load_tokenizer, tokenizer_file
 
 # made up for the tests
 PIECES = ["a", "qx", "é", "'s", "1", "23", "!", "<|endoftext|>", "中", "\x1c", "\xa0", " ", "The", "ing", "😀", "\u0301", "\0", "\n", "\r\n", "\t", " b", ",", "."]
@@ -232,6 +234,21 @@ def test_a_few_common_phrases_link_no_documents(spark):
     assert linked == set(range(100, 140))
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 3000, numPartitions=1).selectExpr("id", "repeat('word ', 2000) text")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"]) for batch in batches)
+    largest = saved(docs.mapInArrow(sizes, "bytes long"), "batches").agg({"bytes": "max"}).first()[0]
+    assert largest <= SLICE_BYTES
+
+
+def test_encoders_are_kept_until_forgotten():
+    path = tokenizer_file("byte_bpe_50k.json")
+    first = packing.byte_level_encoder(path)
+    assert packing.byte_level_encoder(path) is first
+    forget_kept()
+    assert packing.byte_level_encoder.cache_info().currsize == 0
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 24))
