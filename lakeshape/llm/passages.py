@@ -34,8 +34,10 @@ from lakeshape.llm.texts import free_name, keyed_texts, read_documents, slices
 LENGTH = 100
 #: Bytes of an anchor, a multiple of eight.
 ANCHOR = 48
-#: Texts are worked on in stretches of so many bytes, which overlap by a window.
-STRETCH = 1 << 22
+#: Texts are worked on in stretches of so many bytes, which overlap by a window. Workers hold several numbers for each byte of one.
+STRETCH = 1 << 20
+#: Bytes of text, or of compressed text, whose rows are made at once.
+SLICE = 2 << 20
 RUNS = "anchor long, name long, doc_id long, start long, windows long, settled boolean"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,7 +190,7 @@ def remaining_windows(texts: DataFrame, runs: DataFrame, length: int) -> DataFra
     of_doc = runs.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, limit=SLICE):
             rows = []
             for doc, text, starts, counts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "starts", "counts"))):
                 at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, counts)])
@@ -240,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_column: str = "te
         return data[~covered(len(data), repeats["starts"], repeats["counts"], length)].tobytes().decode(errors="ignore")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at, SLICE):
             *columns, repeats = batch.columns
             columns[at] = pa.array(map(left, columns[at].to_pylist(), repeats.to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
@@ -257,7 +259,7 @@ def repeat_report(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_i
     joined = packed(texts).join(repeated_windows(texts, length), "doc_id", "left").select("doc_id", "text", "starts", "counts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, limit=SLICE):
             rows = []
             for text, starts, counts in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "counts"))):
                 data = np.frombuffer(zstandard.decompress(text), np.uint8)

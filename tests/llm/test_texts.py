@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -241,6 +242,19 @@ def test_texts_reach_python_in_small_batches(spark):
     assert largest <= SLICE_BYTES
 
 
+def test_long_texts_take_little_memory_to_compare():
+    text = random.Random(3).randbytes(8 << 20)
+    passages.powers.cache_clear()
+    tracemalloc.start()
+    try:
+        windows = sum(stretch.runs(passages.LENGTH)[3].sum() for _, stretch in passages.stretches(text, passages.LENGTH))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert windows == len(text) - passages.LENGTH + 1
+    assert peak < 120 << 20
+
+
 def test_encoders_are_kept_until_forgotten():
     path = tokenizer_file("byte_bpe_50k.json")
     first = packing.byte_level_encoder(path)
