@@ -22,22 +22,30 @@ from lakeshape.sources.storage import work_folder
 from lakeshape.sources.tables import TableFolder
 
 
-def clean_columns(layout: CleanLayout = LEGACY_LAYOUT) -> list:
-    """Cast-and-fill expressions that turn reshaped text columns into the layout's clean columns.
+def cast_and_fill(shaped: DataFrame, layout: CleanLayout = LEGACY_LAYOUT, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn reshaped text columns into the layout's clean columns; those in ``keep`` follow unchanged.
 
     Typed columns use ``cast_text`` (legacy truncation for integers, exact
     rounding for decimals); nulls become 0 for integers, 0.00 for decimals and
-    '' for text.
+    '' for text. Columns of one type are cast together as an array: a cast of
+    its own for each makes the generated method too large for the JIT, which
+    takes several times as long.
     """
-    cols = []
+    def cast_to(target):
+        return lambda text: cast_text(text, target)
+
+    of_type: dict = {}
     for c in layout.columns:
-        target = layout.types.get(c)
-        value = F.col(f"`{c}`")
-        if target is None:
-            cols.append(F.coalesce(value, F.lit("")).alias(c))
-        else:
-            cols.append(F.coalesce(cast_text(value, target), F.lit(0).cast(target)).alias(c))
-    return cols
+        if c in layout.types:
+            of_type.setdefault(layout.types[c], []).append(c)
+    arrays, filled = {}, {}
+    for i, (target, names) in enumerate(of_type.items()):
+        arrays[f"_typed{i}"] = F.transform(F.array(*[F.col(f"`{c}`") for c in names]), cast_to(target))
+        filled |= {c: F.coalesce(F.col(f"_typed{i}")[at], F.lit(0).cast(target)) for at, c in enumerate(names)}
+    return shaped.withColumns(arrays).select(
+        *[filled.get(c, F.coalesce(F.col(f"`{c}`"), F.lit(""))).alias(c) for c in layout.columns],
+        *[F.col(f"`{c}`") for c in keep],
+    )
 
 
 def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGACY_LAYOUT,
@@ -53,7 +61,7 @@ def clean_events(events: DataFrame, rules: DataFrame, layout: CleanLayout = LEGA
     """
     shaped = reshape(events, rules, layout, unmatched="drop", keep=tuple(keep), validate=validate,
                      rule_rows=rule_rows)
-    return shaped.select(*clean_columns(layout), *[F.col(f"`{c}`") for c in keep])
+    return cast_and_fill(shaped, layout, keep)
 
 
 def _clean_feed(spark: SparkSession, tables_dir: str, feed: str, layout: CleanLayout,
