@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
-from lakeshape.operators.misspellings import nearest_texts
+import pytest
+from pyspark.sql import functions as F
+
+from lakeshape.operators.misspellings import nearest_texts, shortened
 from lakeshape.plans.keyed import match_keyed_events
 
 
@@ -48,3 +52,27 @@ def test_shortened_texts_are_not_broadcast(spark):
     known = spark.createDataFrame([("scan of hip",), ("scan of knee",)], "text string")
     plan = nearest_texts(texts, known, 2)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [hash" in plan and "BroadcastHashJoin [hash" not in plan
+
+
+@pytest.mark.parametrize("errors", [0, 1, 2, 3])
+def test_near_texts_share_a_hash(spark, errors):
+    """All short texts of two letters, and longer ones with some errors, letters of several bytes among them."""
+    pick = random.Random(errors)
+    texts = {"".join(t) for n in range(6) for t in itertools.product("ab", repeat=n)}
+    for text in ("scan of the left hip", "röntgen of knee, both sides"):
+        for _ in range(15):
+            changed = list(text)
+            for _ in range(pick.randint(0, errors)):
+                at = pick.randrange(len(changed))
+                changed[at : at + pick.randint(0, 1)] = pick.choice(["", "e", "ö", " "])
+            texts.add("".join(changed))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", shortened(F.col("text"), errors), shortened(F.col("text"), errors, misspelt=True)).collect()
+    missed = [(a, b) for a, of_a, _ in rows for b, _, of_b in rows if set(of_a).isdisjoint(of_b) and distance(a, b) <= errors]
+    assert not missed
+
+
+def test_long_texts_have_no_more_hashes(spark):
+    texts = spark.createDataFrame([("".join(map(chr, range(200, 200 + n))),) for n in (20, 40, 400)], "text string")
+    for misspelt in (False, True):
+        counts = [n for n, in texts.select(F.size(shortened(F.col("text"), 2, misspelt))).collect()]
+        assert len(set(counts)) == 1 and counts[0] < 200
