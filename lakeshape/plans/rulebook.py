rule_draft_impact: join events only with changed rules, without a shuffle

Symptom: The query shuffled 188 MB for 64 MB of events, and most of its time went into comparing values under rules that no draft changes.
Evidence: Events were grouped by description and ten slots before the join, which left 2.0 of 2.5 million rows, and each was then compared in 34 attributes for every valid draft.
Fix: Rules that are equal in a draft and in the current table are left out first; events are joined directly with the rest, a broadcast of at most 20,000 rows, and counted in the task that reads them.
Effect: at 1 GB of input CPU 2055 -> 365 s, shuffle 1.78 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 436 -> 67 MB; at 6 GB of input CPU 10248 -> 1111 s, shuffle 10.59 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 88 -> 25 s, peak JVM execution memory of a task 671 -> 67 MB; with hot keys, at 1 GB of input CPU 1955 -> 349 s, shuffle 1.77 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 77 -> 18 s, peak JVM execution memory of a task 436 -> 67 MB.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators import rules as R
+from lakeshape.operators.joins import BROADCAST_ROW_LIMIT, join_small
+from lakeshape.operators.reshape import _slot_value
 from lakeshape.plans.reference_sql import norm_attr, norm_name, rules_cte
 from lakeshape.schema import CLEAN_ATTRIBUTES, EVENT_COLUMNS, SLOT_COLUMNS
 from lakeshape.sources.tables import TableFolder
@@ -142,10 +147,9 @@ def rule_draft_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The current rule table must itself be valid (the job fails otherwise).
 
-    Landing rows are first collapsed to distinct (description, slot values)
-    with their counts, since the reshape depends on nothing else. Each
-    collapsed row is joined (broadcast, size-checked) to the per-draft pairs
-    of current and proposed layouts of its description.
+    Only descriptions whose rule a draft adds, drops or changes are joined
+    (broadcast, size-checked) to the landing rows, which are counted where
+    they are read, without a shuffle.
     """
     folder = TableFolder(spark, tables_dir)
     current_rules = folder.read("event_rules")
@@ -164,23 +168,25 @@ def rule_draft_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                        if c not in ("draft_id", R.DESCRIPTION)], F.lit(True).alias("_in_d"))
     pairs = cur.join(new, ["draft_id", R.DESCRIPTION], "full")
 
+    both = F.col("_in_c").isNotNull() & F.col("_in_d").isNotNull()
+    other_category = ~F.col(f"c{R.CATEGORY}").eqNullSafe(F.col(f"d{R.CATEGORY}"))
+    moved = {a: ~F.col(f"c_slot_{a}").eqNullSafe(F.col(f"d_slot_{a}")) for a in CLEAN_ATTRIBUTES}
+    pairs = pairs.where(~both | other_category | reduce(or_, moved.values()))
+
     events = folder.read("composite_events")
-    shapes = events.groupBy("event_descr", *SLOT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    from lakeshape.operators.joins import join_small
-    from lakeshape.operators.reshape import _slot_value
-    joined = join_small(shapes, pairs, shapes["event_descr"] == pairs[R.DESCRIPTION], "inner")
+    # a pair has some 70 columns, so fewer of them than of other lookup rows are broadcast
+    joined = join_small(events, pairs, events["event_descr"] == pairs[R.DESCRIPTION], "inner", limit=BROADCAST_ROW_LIMIT // 10)
+    joined = joined.withColumn("_slots", F.array(*SLOT_COLUMNS))
 
-    both = F.col("_in_c").isNotNull() & F.col("_in_d").isNotNull()
-    differs = ~F.col(f"c{R.CATEGORY}").eqNullSafe(F.col(f"d{R.CATEGORY}"))
-    slots = F.array(*SLOT_COLUMNS)
+    differs = other_category
     for a in CLEAN_ATTRIBUTES:
-        before = _slot_value(F.col(f"c_slot_{a}"), slots)
-        after = _slot_value(F.col(f"d_slot_{a}"), slots)
-        differs = differs | ~before.eqNullSafe(after)
+        before = _slot_value(F.col(f"c_slot_{a}"), F.col("_slots"))
+        after = _slot_value(F.col(f"d_slot_{a}"), F.col("_slots"))
+        differs = differs | (moved[a] & ~before.eqNullSafe(after))
     counted = joined.groupBy("draft_id").agg(
-        F.sum(F.when(both & differs, F.col("_n")).otherwise(0)).alias("changed"),
-        F.sum(F.when(F.col("_in_c").isNull() & F.col("_in_d").isNotNull(), F.col("_n")).otherwise(0)).alias("added"),
-        F.sum(F.when(F.col("_in_c").isNotNull() & F.col("_in_d").isNull(), F.col("_n")).otherwise(0)).alias("dropped"),
+        F.count_if(both & differs).alias("changed"),
+        F.count_if(F.col("_in_c").isNull()).alias("added"),
+        F.count_if(F.col("_in_d").isNull()).alias("dropped"),
     )
     return valid.join(counted, "draft_id", "left").select(
         "draft_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("changed", "added", "dropped")]

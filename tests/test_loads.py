@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from lakeshape.operators.rules import InvalidRulesError
@@ -130,6 +131,23 @@ def test_rule_draft_impact_brute_force(spark, sf001):
     assert got == sorted(expected)
 
 
+def test_rule_draft_impact_on_equal_moved_and_missing_rules(spark, scratch_dir):
+    """Made-up rules: draft 1 equals the current ones, draft 2 swaps two slots, renames a category, drops a rule and adds one."""
+    x, y = CLEAN_ATTRIBUTES[:2]
+    current = [("moved", "m", x, y), ("renamed", "r", x, None), ("gone", "g", x, None), ("kept", "k", None, y)]
+    changed = [("moved", "m", y, x), ("renamed", "other", x, None), ("new", "n", x, None), ("kept", "K", "", y)]
+    cells = "event_description string, event_category string, attribute1 string, attribute2 string"
+    unused = {f"attribute{n}": F.lit(None).cast("string") for n in range(3, 11)}
+    spark.createDataFrame(current, cells).withColumns(unused).write.parquet(os.path.join(scratch_dir, "event_rules.parquet"))
+    drafts = [(d, n, *rule) for d, rules in ((1, current), (2, changed)) for n, rule in enumerate(rules)]
+    spark.createDataFrame(drafts, f"draft_id long, row_no int, {cells}").withColumns(unused).write.parquet(os.path.join(scratch_dir, "rule_drafts.parquet"))
+    events = [("moved", "1", "2"), ("moved", "1", "2"), ("moved", "1", "1"), ("moved", None, None), ("moved", None, ""), ("renamed", None, None)]
+    events += [("gone", "1", "2"), ("gone", None, None), ("new", None, None), ("kept", "1", "2"), (None, "1", "2"), ("unknown", "1", "2")]
+    slots = {f"event_attr{n}": F.lit(None).cast("string") for n in range(3, 11)}
+    spark.createDataFrame(events, "event_descr string, event_attr1 string, event_attr2 string").withColumns(slots).write.parquet(os.path.join(scratch_dir, "composite_events.parquet"))
+    assert sorted(map(tuple, rulebook.rule_draft_impact(spark, scratch_dir).collect())) == [(1, 0, 0, 0), (2, 4, 1, 2)]
+
+
 def test_clean_all_landing_is_the_three_feeds(spark, sf001):
     from lakeshape.plans import ingest
     both = ingest.clean_all_landing(spark, sf001)

@@ -39,3 +39,8 @@ def test_repeats_are_grouped_after_a_single_shuffle(spark, sf001, name):
     """Nearly all rows differ, so grouping them before the shuffle would hold a task's whole input in memory."""
     before, _, after = _plan(getattr(audit, name)(spark, sf001)).partition("Exchange hashpartitioning")
     assert "Aggregate" in before and after and "Aggregate" not in after and "Exchange" not in after
+
+
+def test_rule_draft_impact_counts_events_without_shuffling_them(spark, sf001):
+    plan = _plan(rulebook.rule_draft_impact(spark, sf001))
+    assert "BroadcastHashJoin [event_descr" in plan and "hashpartitioning(event_descr" not in plan
